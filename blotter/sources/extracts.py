@@ -41,16 +41,19 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Tag every export line: kind is 'header' for line 1, else 'record',
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Each file's header text: its line 1 without a trailing carriage return."""
+    return lines.where(F.col("line_no") == 1).select("file_name", without_cr(F.col("line")).alias("_header"))
+
+
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Tag every export line: kind is 'first' for line 1, else 'record',
     'empty', 'header' (a repeat of line 1) or 'malformed'.
 
-    Each file's header text comes from its line 1; the header table has one
-    row per file and is broadcast after a size check.
+    ``headers`` (file_name, _header) defaults to the line-1 rows of
+    ``lines``; it has one row per file and is broadcast after a size check.
     """
-    headers = small_side(
-        lines.where(F.col("line_no") == 1).select("file_name", without_cr(F.col("line")).alias("_header"))
-    )
+    headers = small_side(file_headers(lines) if headers is None else headers)
     tagged = lines.join(headers, "file_name", "left").withColumn("_text", without_cr(F.col("line")))
     kind = (
         F.when(F.col("line_no") == 1, F.lit("first"))

@@ -23,8 +23,9 @@ def plain_number(c: Column) -> Column:
     """
     text = c.cast("string")
     plain = text.try_cast("decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(plain, r"0+\z", ""), r"\.\z", "")
     exact = F.when(c == F.floor(c), c.cast("decimal(38,0)").cast("string"))
-    return F.coalesce(exact, plain, text)
+    return F.coalesce(exact, trimmed, text)
 
 
 def write_headerless_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
