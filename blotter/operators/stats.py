@@ -154,8 +154,8 @@ def correlation_pairs(panel: DataFrame, entity: str, period: str, value: str = "
     num = (m * sxy - F.col("sx_a") * F.col("sx_b")).cast("double")
     va = (m * F.col("sxx_a") - F.col("sx_a") * F.col("sx_a")).cast("double")
     vb = (m * F.col("sxx_b") - F.col("sx_b") * F.col("sx_b")).cast("double")
-    r = F.when((va > 0) & (vb > 0), num / F.sqrt(va * vb))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), num / F.sqrt(va * vb)))
+    r = F.when((va > 0) & (vb > 0), clamped)
     return pairs.select(F.col(f"{entity}_a"), F.col(f"{entity}_b"), r.alias("r"))
 
 

@@ -63,3 +63,32 @@ def diff(a, b, limit: int = 5) -> str:
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]
     return f"spark {len(a)} rows, sql {len(b)} rows\nonly spark: {only_a}\nonly sql: {only_b}"
+
+
+def same(a, b, tol: float = 1e-6) -> bool:
+    """Equal row lists, doubles within ``tol`` (absolute or relative)."""
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        if len(ra) != len(rb):
+            return False
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=tol, abs_tol=tol):
+                    return False
+            elif x != y:
+                return False
+    return True
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def sort_coarse(rows):
+    """Sort rows with doubles rounded coarsely, so tiny float noise cannot reorder them."""
+    return sorted(rows, key=lambda r: _key(tuple(_coarse(v) for v in r)))
