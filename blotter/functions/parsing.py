@@ -23,21 +23,16 @@ def _col(c: Column | str) -> Column:
 def incident_time(c: Column | str) -> Column:
     """Read export time text as a TIMESTAMP_NTZ, NULL if it does not read.
 
-    The value is built from its parts with ``try_make_timestamp_ntz``, so no
-    session time zone or daylight-saving gap can move it, and impossible
+    One regular-expression match validates the layout, one split yields the
+    seven parts, and the value is built with ``try_make_timestamp_ntz``, so
+    no session time zone or daylight-saving gap can move it, and impossible
     dates (month 13, 30 February, hour 25) give NULL instead of an error.
     """
     c = _col(c)
-    part = [F.regexp_extract(c, INCIDENT_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    month, day, year, hour, minute, second = part
-    pm = F.regexp_extract(c, INCIDENT_TIME_PATTERN, 7) == F.lit("PM")
-    hour24 = F.when(pm, hour % 12 + 12).otherwise(hour % 12)
-    readable = (
-        c.rlike(INCIDENT_TIME_PATTERN)
-        & hour.between(1, 12)
-        & (minute <= 59)
-        & (second <= 59)
-    )
+    part = F.split(c, "[/ :]")
+    month, day, year, hour, minute, second = [part[i].try_cast("int") for i in range(6)]
+    hour24 = F.when(part[6] == F.lit("PM"), hour % 12 + 12).otherwise(hour % 12)
+    readable = c.rlike(INCIDENT_TIME_PATTERN) & hour.between(1, 12) & (minute <= 59) & (second <= 59)
     return F.when(readable, F.try_make_timestamp_ntz(year, month, day, hour24, minute, second))
 
 

@@ -10,7 +10,27 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after counting it; beyond ``max_rows`` leave
-    it to a shuffle join (with AQE skew handling)."""
+    """Prepare a lookup side whose size is checked before it is broadcast.
+
+    With adaptive execution on, Spark materialises the side, measures its
+    actual size and turns the join into a broadcast only when that size is
+    below ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise the
+    join stays a shuffle join with skew handling. The side is then left
+    unhinted, so it is computed once. Without adaptive execution, its rows
+    are counted first and it is hinted for broadcast only within
+    ``max_rows``.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return df
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def with_one_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row DataFrame (a global aggregate) to every row.
+
+    The single row is a proven size bound, so it is broadcast; the join key
+    is a constant, so no rows are paired beyond that one.
+    """
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(row.withColumn("_one", F.lit(1))), "_one").drop("_one")

@@ -8,8 +8,8 @@ whatever the number of incidents.
 Grids are made without cross joins: each entity expands its own calendar
 with ``sequence`` over an integer period ordinal, and the grid is narrowed to
 the observed periods by an equi-join. The observed-period side has at most
-``hi - lo + 1`` rows, a bound known before the join, so it is broadcast only
-when that bound is small.
+one row per ordinal of the span; it is broadcast only after its size is
+checked.
 """
 
 from __future__ import annotations
@@ -17,11 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.calendar import iso_week, iso_year, week_start
-
-# Broadcast a period table only when its proven row bound is below this.
-BROADCAST_PERIOD_ROWS = 2_000_000
-
+from blotter.functions.calendar import iso_week, iso_year
+from blotter.operators.joins import small_side, with_one_row
 
 def count_by(df: DataFrame, *keys: str, name: str = "n") -> DataFrame:
     """Rows per key combination (partial aggregation before the shuffle)."""
@@ -43,24 +40,22 @@ def zero_fill(
     ``ordinal`` maps a period to an integer; consecutive periods need not be
     consecutive integers when ``observed_only`` is set, because the grid is
     then joined to the periods that occur in ``counts``. ``span`` fixes the
-    ordinal range; otherwise it is the observed minimum and maximum (one
-    small scalar aggregate). Without ``observed_only`` every ordinal in the
-    span becomes a period and ``decode`` rebuilds the period columns from
-    ``_ord``.
+    ordinal range; otherwise it is the observed minimum and maximum, read
+    from a one-row aggregate inside the same plan (no driver round trip).
+    Without ``observed_only`` every ordinal in the span becomes a period and
+    ``decode`` rebuilds the period columns from ``_ord``.
     """
     keyed = counts.withColumn("_ord", ordinal)
+    entities = keyed.select(entity).distinct()
     if span is None:
-        lo, hi = keyed.agg(F.min("_ord"), F.max("_ord")).first()
+        bounds = keyed.agg(F.min("_ord").alias("_lo"), F.max("_ord").alias("_hi"))
+        entities = with_one_row(entities, bounds)
+        seq = F.sequence(F.col("_lo"), F.col("_hi"))
     else:
-        lo, hi = span
-    entities = keyed.select(entity).distinct()
-    if lo is None or hi is None or hi < lo:
-        return keyed.where(F.lit(False)).select(entity, *periods, *values)
-    grid = entities.select(entity, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("_ord"))
+        seq = F.sequence(F.lit(span[0]), F.lit(span[1]))
+    grid = entities.select(entity, F.explode(seq).alias("_ord"))
     if observed_only:
-        observed = keyed.select("_ord", *periods).distinct()
-        if hi - lo + 1 <= BROADCAST_PERIOD_ROWS:
-            observed = F.broadcast(observed)
+        observed = small_side(keyed.select("_ord", *periods).distinct())
         grid = grid.join(observed, "_ord")
     else:
         grid = grid.select(entity, "_ord", *(decode or [F.col("_ord").alias(periods[0])]))

@@ -143,6 +143,11 @@ def year_beat_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+YEAR_BEAT_VECTORS_SQL = _YEARLY_PANEL_CTE + """
+SELECT year, list(beat ORDER BY beat) AS beats, list(CAST(n AS DOUBLE) ORDER BY beat) AS counts
+FROM panel GROUP BY year"""
+
+
 def beat_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per beat and week of year: years seen, mean and largest weekly count."""
     panel = weekly_beat_panel(spark, data_dir)

@@ -18,14 +18,25 @@ def _mode(overwrite: bool) -> str:
 def plain_number(c: Column) -> Column:
     """Decimal text of a double without exponent that reads back to the same double.
 
-    The shortest round-trip text of the double is read as an exact decimal
-    and printed in plain notation (trailing zeros do not change the value).
+    Spark prints the shortest text that reads back to the same double, in
+    scientific notation for very large or small values; the decimal point of
+    that text is moved by its exponent, so every printed digit is kept.
     """
     text = c.cast("string")
-    plain = text.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(plain, r"0+\z", ""), r"\.\z", "")
-    exact = F.when(c == F.floor(c), c.cast("decimal(38,0)").cast("string"))
-    return F.coalesce(exact, trimmed, text)
+    pattern = r"^(-?)([0-9])\.?([0-9]*)E(-?[0-9]+)\z"
+    sign = F.regexp_extract(text, pattern, 1)
+    digits = F.regexp_replace(
+        F.concat(F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 3)), r"(?<=.)0+\z", ""
+    )
+    point = F.regexp_extract(text, pattern, 4).try_cast("int") + 1
+    width = F.length(digits)
+    shifted = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= width, F.concat(digits, F.repeat(F.lit("0"), point - width)))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, width)))
+    )
+    plain = F.when(text.rlike(pattern), F.concat(sign, shifted)).otherwise(text)
+    return F.regexp_replace(plain, r"\.0\z", "")
 
 
 def write_headerless_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
