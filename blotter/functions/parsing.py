@@ -30,8 +30,8 @@ def incident_time(c: Column | str) -> Column:
     """
     c = _col(c)
     part = F.split(c, "[/ :]")
-    month, day, year, hour, minute, second = [part[i].try_cast("int") for i in range(6)]
-    hour24 = F.when(part[6] == F.lit("PM"), hour % 12 + 12).otherwise(hour % 12)
+    month, day, year, hour, minute, second = [F.try_element_at(part, F.lit(i + 1)).try_cast("int") for i in range(6)]
+    hour24 = F.when(F.try_element_at(part, F.lit(7)) == F.lit("PM"), hour % 12 + 12).otherwise(hour % 12)
     readable = c.rlike(INCIDENT_TIME_PATTERN) & hour.between(1, 12) & (minute <= 59) & (second <= 59)
     return F.when(readable, F.try_make_timestamp_ntz(year, month, day, hour24, minute, second))
 

@@ -57,3 +57,34 @@ def schools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def beat_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "beat_overrides")
+
+
+# Extract files quote fields with '"' and double quotes inside fields; every
+# column is read as text so codes keep their leading zeros and blanks stay
+# distinguishable until typed.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "false", "mode": "PERMISSIVE"}
+
+
+def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Incident extract CSV files (with a header line) as the incident table.
+
+    Columns are taken by position and named as in ``INCIDENT_COLUMNS``; the
+    id and coordinates are typed as in the parquet table, unreadable values
+    become NULL.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    named = raw.select(*[raw[i].alias(c) for i, c in enumerate(INCIDENT_COLUMNS)])
+    typed = {"id": "bigint", "latitude": "double", "longitude": "double"}
+    return named.select(
+        *[named[c].try_cast(typed[c]).alias(c) if c in typed else named[c] for c in INCIDENT_COLUMNS]
+    )
+
+
+def read_schools_csv(spark: SparkSession, path: str) -> DataFrame:
+    """School report-card CSV files (with a header line); every column as text."""
+    return spark.read.options(**CSV_OPTIONS).csv(path)
+
+
+def read_beat_overrides_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The manual beat fix-up list: headerless ``beat,district`` lines."""
+    return spark.read.options(header="false", quote='"', escape='"').schema("beat string, district int").csv(path)

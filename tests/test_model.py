@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def test_model_predictions_and_metrics(spark, sf0001):
     assert m.mse < m.baseline_mse
     from pyspark.ml import PipelineModel
 
-    model = PipelineModel.load(weekly_model.os.path.join(out_dir, "model"))
+    model = PipelineModel.load(os.path.join(out_dir, "model"))
     attrs = model.stages[1].featureImportances.size
     assert attrs == 3
 
