@@ -1,4 +1,4 @@
-"""Shared inputs of the jobs and the SQL fragments their reference SQL uses."""
+"""Shared inputs and parameters of the jobs, and the SQL fragments their result SQL uses."""
 
 from __future__ import annotations
 

@@ -65,7 +65,7 @@ PERIOD_COMPARISON_SQL = _RATES_SQL + _TEST_SELECT_SQL + """
 FROM (SELECT before - after AS d FROM rates)"""
 
 
-# Raw district texts the original comparison dropped before reading them as numbers.
+# Raw district texts the older comparison drops before reading districts as numbers.
 COMPAT_EXCLUDED_TEXT = ["031", "023", "021", "013"]
 
 
