@@ -1,7 +1,7 @@
 """Compare a Spark job's rows with the rows of its DuckDB SQL.
 
 Rows are compared as multisets after normalising values: doubles are
-rounded to six places, NaN and NULL are both treated as missing, and
+rounded to nine places (and compared within a tolerance), NaN and NULL are both treated as missing, and
 arrays and dates become plain tuples and text.
 """
 
@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return round(v, 9) + 0.0
     if isinstance(v, (datetime.datetime, datetime.date)):
         return v.isoformat(sep=" ") if isinstance(v, datetime.datetime) else v.isoformat()
     if isinstance(v, (list, tuple)):
