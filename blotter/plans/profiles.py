@@ -1,5 +1,6 @@
 """Time profiles: monthly averages, arrest profile, week-hour heat map,
-hourly profiles, the monthly series and daily rolling counts."""
+hourly profiles, the monthly series, the district month panel and daily
+rolling counts."""
 
 from __future__ import annotations
 
@@ -171,6 +172,42 @@ SELECT s.month_start, CAST(coalesce(n, 0) AS BIGINT) AS n, CAST(coalesce(n_arres
 FROM s LEFT JOIN c USING (month_start)"""
 
 
+def district_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents and arrests per district and month, zero-filled over the whole span.
+
+    Every district gets every month from the first to the last month seen in
+    any district, so districts line up for seasonal comparison. The panel is
+    built from the (district, month) counts, so its size is districts x
+    months whatever the number of incidents.
+    """
+    cur = current(spark, data_dir).where(F.col("ts").isNotNull() & F.col("district_num").isNotNull())
+    counts = cur.groupBy(
+        F.col("district_num").alias("district"), F.year("ts").alias("_y"), F.month("ts").alias("_m")
+    ).agg(F.count(F.lit(1)).alias("n"), F.count_if("arrested").alias("n_arrests"))
+    ordinal = (F.col("_y") * 12 + F.col("_m") - 1).cast("int")
+    decode = [
+        F.make_date((F.col("_ord") / 12).cast("int"), (F.col("_ord") % 12 + 1).cast("int"), F.lit(1)).alias(
+            "month_start"
+        )
+    ]
+    filled = zero_fill(counts, "district", ordinal, ["month_start"], ["n", "n_arrests"], observed_only=False, decode=decode)
+    return filled.select("district", "month_start", "n", "n_arrests")
+
+
+DISTRICT_MONTH_PANEL_SQL = CURRENT_INCIDENTS_SQL + """,
+f AS (SELECT district_num AS district, CAST(date_trunc('month', ts) AS DATE) AS month_start, arrested
+      FROM current WHERE ts IS NOT NULL AND district_num IS NOT NULL),
+c AS (SELECT district, month_start, count(*) AS n, count(*) FILTER (WHERE arrested) AS n_arrests
+      FROM f GROUP BY 1, 2),
+s AS (SELECT CAST(generate_series AS DATE) AS month_start
+      FROM generate_series(CAST((SELECT min(month_start) FROM f) AS TIMESTAMP),
+                           CAST((SELECT max(month_start) FROM f) AS TIMESTAMP), INTERVAL 1 MONTH)),
+g AS (SELECT d.district, s.month_start FROM (SELECT DISTINCT district FROM f) d, s)
+SELECT g.district, g.month_start, CAST(coalesce(n, 0) AS BIGINT) AS n,
+       CAST(coalesce(n_arrests, 0) AS BIGINT) AS n_arrests
+FROM g LEFT JOIN c USING (district, month_start)"""
+
+
 def district_daily_rolling(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Daily incidents per district over the whole span, with a trailing mean."""
     cur = current(spark, data_dir).where(F.col("ts").isNotNull() & F.col("district_num").isNotNull())
