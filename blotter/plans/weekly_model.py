@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.forest import fit_and_score, hash_split
 from blotter.operators.joins import small_side
+from blotter.operators.panels import before_cutoff
 from blotter.plans.beat_panels import _WEEKLY_COUNTS_CTE, weekly_beat_panel_of
 from blotter.plans.common import CURRENT_INCIDENTS_SQL, CUTOFF, current
 from blotter.plans.districts import _MAPPING_CTE, beat_index_of, mapping_of
@@ -29,12 +30,24 @@ SEED = 42
 FORECAST_WEEKS = 26
 
 
-def _examples(spark: SparkSession, data_dir: str, seed: int = SEED, with_schools: bool = True):
+def _examples(
+    spark: SparkSession, data_dir: str, seed: int = SEED, with_schools: bool = True, work_dir: str | None = None
+):
     """Panel rows with label, week and beat indices, school count and split.
 
+    The panel, the beat index and the beat mapping need only the beat and
+    time of current incidents before the cutoff. With ``work_dir`` those two
+    columns are written there once and read back, so the version
+    deduplication over whole rows runs once for the several actions of a
+    training run, and later stages do not depend on its lineage.
+
     Returns the examples, the beat index and the number of beats in it.
     """
-    cur = current(spark, data_dir)
+    cur = before_cutoff(current(spark, data_dir), CUTOFF).select("beat", "ts")
+    if work_dir is not None:
+        path = os.path.join(work_dir, "incidents")
+        cur.write.parquet(path)
+        cur = spark.read.parquet(path)
     panel = weekly_beat_panel_of(cur, CUTOFF)
     index = beat_index_of(cur, CUTOFF)
     n_beats = index.count()
@@ -77,7 +90,8 @@ _KEYS = ["beat", "iso_year", "week"]
 
 
 def _train(spark: SparkSession, data_dir: str, purpose: str, with_schools: bool = True, forecast: bool = False):
-    examples, index, n_beats = _examples(spark, data_dir, with_schools=with_schools)
+    out_dir = job_folder(spark, purpose)
+    examples, index, n_beats = _examples(spark, data_dir, with_schools=with_schools, work_dir=out_dir)
     if forecast:
         weeks = examples.select("iso_year", "week").distinct()
         recent = weeks.select(
@@ -89,7 +103,6 @@ def _train(spark: SparkSession, data_dir: str, purpose: str, with_schools: bool
     features = [("week_index", WEEKS), ("beat_index", max(n_beats, 1))]
     if with_schools:
         features.append(("n_schools", None))
-    out_dir = job_folder(spark, purpose)
     index.write.parquet(os.path.join(out_dir, "beat_index"))
     return fit_and_score(
         examples,
