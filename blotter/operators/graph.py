@@ -1,11 +1,11 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation: every node starts with its own id as label and, each
-round, takes the smallest label among itself and its neighbours. Rounds are
-joins and aggregates, so the graph never leaves the cluster; the loop stops
-when no label changes, after at most diameter + 1 rounds. The label table is
-checkpointed to the shared checkpoint folder every few rounds so the plan's
-lineage stays short and a lost executor recomputes one round, not all.
+Every node starts with its own id as label. Each round it takes the smallest
+label among its own and its neighbours', then the label which that node itself
+now has, so labels travel over ever longer stretches and a chain of n nodes
+needs about log n rounds. The loop ends when no label changes. Each round's
+labels are written to the shared checkpoint folder, which keeps the plan short
+and survives a lost executor.
 """
 
 from __future__ import annotations
@@ -13,10 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import checkpoint_root
-
-CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 10_000
+from blotter.session import job_folder
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -27,23 +24,31 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``(node, group_id)`` for every node.
     """
     spark = nodes.sparkSession
-    checkpoint_root(spark)
+    folder = job_folder(spark, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("group_id")).distinct().checkpoint()
-    for rounds in range(1, MAX_ROUNDS + 1):
-        offers = both.join(labels, both.src == labels.node).select(
-            F.col("dst").alias("node"), F.col("group_id").alias("offer")
+    both = stored(both.where(F.col("src") != F.col("dst")).distinct(), "edges")
+    linked = both.select(F.col("src").alias("node")).distinct()
+    labels = stored(linked.select("node", F.col("node").alias("group_id"), F.lit(True).alias("changed")), "labels-0")
+    rounds = 0
+    while not labels.where("changed").isEmpty():
+        rounds += 1
+        offers = both.join(labels, both.dst == labels.node).groupBy("src").agg(F.min("group_id").alias("offer"))
+        lower = labels.join(offers, labels.node == offers.src).select(
+            "node", F.col("group_id").alias("before"), F.least("group_id", "offer").alias("label")
         )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("group_id"), F.coalesce(F.col("offer"), F.col("group_id"))).alias("group_id"),
-            (F.col("offer") < F.col("group_id")).alias("_changed"),
+        target = labels.select(F.col("node").alias("label"), F.col("group_id").alias("further"))
+        labels = stored(
+            lower.join(target, "label").select(
+                "node", F.least("label", "further").alias("group_id"), (F.least("label", "further") < F.col("before")).alias("changed")
+            ),
+            f"labels-{rounds}",
         )
-        updated = updated.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else updated.cache()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels.unpersist()
-        labels = updated.select("node", "group_id")
-        if changed == 0:
-            break
-    return labels
+    found = labels.select("node", "group_id")
+    return nodes.select("node").distinct().join(found, "node", "left").select(
+        "node", F.coalesce("group_id", "node").alias("group_id")
+    )

@@ -5,26 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
+from blotter.session import job_folder
 
+# A lookup side is broadcast only when its rows are at most this many bytes.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Prepare a lookup side whose size is checked before it is broadcast.
 
-    With adaptive execution on, Spark materialises the side, measures its
-    actual size and turns the join into a broadcast only when that size is
-    below ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise the
-    join stays a shuffle join with skew handling. The side is then left
-    unhinted, so it is computed once. Without adaptive execution, its rows
-    are counted first and it is hinted for broadcast only within
-    ``max_rows``.
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Prepare a lookup side whose size is measured before it is broadcast.
+
+    The side is written once under the shared checkpoint folder and read back
+    from there. Up to ``max_bytes`` of rows it is hinted for broadcast, so the
+    large side is not shuffled; beyond that the join stays a shuffle join.
     """
-    spark = df.sparkSession
-    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
-        return df
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    path = job_folder(df.sparkSession, "lookup")
+    df.write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    width = sum(
+        (F.coalesce(F.octet_length(c), F.lit(0)) if kind in ("string", "binary") else F.lit(0)) + 16
+        for c, kind in df.dtypes
+    )
+    size = stored.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def with_one_row(df: DataFrame, row: DataFrame) -> DataFrame:
