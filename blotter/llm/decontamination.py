@@ -186,6 +186,12 @@ def with_passages(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, nam
     return docs
 
 
+def without_passages(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> DataFrame:
+    """The same columns, without the documents that hold a passage of ``items``."""
+    found = with_passages(docs, items, max_edits, name="_passages")
+    return found.where(F.size("_passages") == 0).select(*docs.columns)
+
+
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark passage held by a document: one row for each document and passage."""
     docs = with_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.word_hashes import Words, in_parts, mix
@@ -36,7 +36,7 @@ _ROUNDS = mix(np.arange(1, 2 * SIZE + 1, dtype=np.uint64))
 _MIXERS = mix(np.arange(1, ROWS + 1, dtype=np.uint64) << np.uint64(32)) | np.uint64(1)
 _BAND_SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64) << np.uint64(40))
 _FRACTION = np.uint64(64 - 10)  # bits of a value below its round
-SIGNATURE_SCHEMA = "doc_id long, n_chars long, n_shingles long, set_key binary, bands array<long>"
+SIGNATURE_SCHEMA = "doc_id long, text_key long, n_chars long, n_shingles long, set_key binary, bands array<long>"
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
@@ -78,10 +78,11 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                     bands = band_keys(sketch(own)).view(np.int64) if len(own) else np.zeros(0, np.int64)
                     rows.append((len(text or ""), len(own), np.array(key, np.uint64).tobytes() if key else None, bands))
             found = pd.DataFrame(rows, columns=["n_chars", "n_shingles", "set_key", "bands"])
-            found.insert(0, "doc_id", batch["doc_id"].to_numpy())
+            found.insert(0, "doc_id", batch["doc_id"])
+            found.insert(1, "text_key", batch["text_key"])
             yield found
 
-    return docs.select("doc_id", "text").mapInPandas(sign, SIGNATURE_SCHEMA)
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInPandas(sign, SIGNATURE_SCHEMA)
 
 
 def groups_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -155,7 +156,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     Two documents are linked if they share at least ``percent`` percent of their
     distinct runs of ``words`` lower-case words; a text of fewer words is one
     run. Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    ``doc_id`` that links lead to) and ``kept`` (it is its own). Null texts and
+    ``doc_id`` that links lead to), ``kept`` (it is its own) and ``text_key`` (the
+    text's 64-bit hash, to tell rows with one ``doc_id`` apart). Null texts and
     texts without words have no links. Rows that repeat a ``doc_id`` stay
     separate, each grouped by its own text; a null ``doc_id`` is in no group.
     Other columns are ignored.
@@ -173,7 +175,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     repeated = small_side(repeated.drop("n"))
     placed = stored(
         signed.drop("bands").join(repeated, "set_key", "left")
-        .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")),
+        .select("doc_id", "text_key", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")),
         "placed",
     )
     single = named.join(repeated, "set_key", "left").where("first_id IS NULL OR first_id = doc_id")
@@ -195,8 +197,26 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     ends = links.select(F.explode(F.array("src", "dst")).alias("node"))
     groups = connected_components(ends, links)
     moved = small_side(groups.where("node != group_id").withColumnRenamed("node", "first_id"))
-    found = placed.join(moved, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("group_id", "first_id").alias("component_id"))
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    component = F.coalesce("group_id", "first_id").alias("component_id")
+    found = placed.join(moved, "first_id", "left").select("doc_id", "n_shingles", component, "text_key")
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"), "text_key")
+
+
+def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The same columns, with one document left of each group of near copies and of each repeated row.
+
+    Rows with a null ``doc_id`` and texts without words have no copies and stay.
+    """
+    groups = near_copy_groups(docs, words, percent)
+
+    def among(rows: DataFrame) -> Column:
+        return (docs["doc_id"] == rows["doc_id"]) & (F.xxhash64(docs["text"]) == rows["text_key"])
+
+    gone = small_side(groups.where(~F.col("kept")).select("doc_id", "text_key").distinct())
+    twice = small_side(groups.groupBy("doc_id", "text_key").agg(F.count("*").alias("n")).where("n > 1 AND doc_id IS NOT NULL").drop("n"))
+    left = docs.join(gone, among(gone), "left_anti")
+    several = left.join(twice, among(twice), "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(twice, among(twice), "left_anti").unionByName(several)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,6 +185,11 @@ def train_on(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> dict
     return train(docs.select("doc_id", "text").join(F.broadcast(rows), "doc_id"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The same columns, without the documents that score ``threshold`` or more."""
+    return docs.where(toxicity(train_on(docs, labels)) < threshold)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity score of every document, with the ones held out from training marked."""
     docs = read_table(spark, data_dir, "documents")
