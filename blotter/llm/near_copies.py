@@ -187,7 +187,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     around = stored(met.join(centres, "key").select(F.col("top.centre").alias("centre"), "doc_id", "n_chars").distinct(), "around")
     # A pair that meets has its band's centre in common, so comparing all around each centre misses none.
     needed = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_chars") / BLOCK_CHARS))
-    blocks = around.groupBy("centre").agg(needed.cast("int").alias("blocks"))
+    blocks = small_side(around.groupBy("centre").agg(needed.cast("int").alias("blocks")))
     members = around.join(blocks, "centre").select(
         "centre", "doc_id", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
