@@ -71,9 +71,10 @@ def train(
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = list(features(batch["text"].tolist()))
-            if found:
-                toxic = np.repeat(batch["toxic"].to_numpy(np.int64), [len(x) for x in found])
+            marks = batch["toxic"].to_numpy(np.int64)
+            for first, part in in_parts(batch["text"].tolist()):
+                found = list(features(part))
+                toxic = np.repeat(marks[first : first + len(part)], [len(x) for x in found])
                 ids, at = np.unique(np.concatenate(found), return_inverse=True)
                 yield pd.DataFrame({"feature": ids, "toxic": np.bincount(at, toxic), "n": np.bincount(at)})
 

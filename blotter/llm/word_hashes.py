@@ -88,7 +88,7 @@ class Words:
         return hashes, np.searchsorted(owners, np.arange(len(counts) + 1))
 
 
-def in_parts(texts: list[str | None], most: int = 2_000_000) -> Iterator[tuple[int, list[str | None]]]:
+def in_parts(texts: list[str | None], most: int = 500_000) -> Iterator[tuple[int, list[str | None]]]:
     """Runs of texts of about ``most`` characters, each with the place of its first; a longer text stands alone."""
     first, size = 0, 0
     for i, text in enumerate(texts):
