@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 
+from blotter.llm.word_hashes import in_parts
+
 #: Letters that every tokenizer's split pattern also takes for letters.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 _WORD = re.compile(rf" ?[{_LETTERS}]+")
+_PLAIN = re.compile(rf"[{_LETTERS}]+")
 _PIECES = re.compile(rf" ?[{_LETTERS}]+(?=[\s.,;:!?]|$)|\n(?=[{_LETTERS}])|\s*\S+|\s+")
 _CHUNKS = re.compile(r"\s*\S+|\s+")
 #: A space before other white space or the end: white space must then be cut as a run.
@@ -26,62 +30,64 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 class PieceEncoder:
-    """Encodes texts with one tokenizer file, remembering up to ``limit`` pieces.
+    """Encodes texts with one tokenizer file, remembering pieces.
 
     ``counts=True`` keeps only the number of tokens of each piece. Special
     strings inside a text are treated as the tokenizer treats them by default.
+    Once ``limit`` pieces are held, those not met again are forgotten in turn.
     """
 
-    def __init__(self, path: str, counts: bool = False, limit: int = 1_000_000):
+    def __init__(self, path: str, counts: bool = False, limit: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.limit = limit
+        self.limit, self.counts = limit, counts
         self.join = sum if counts else b"".join
-        self.value = len if counts else lambda ids: np.array(ids, dtype="<u4").tobytes()
-        self.exact: dict = {}  # piece as it stands in the text
-        self.after_space: dict = {}  # piece without the space before it
-
-    def pieces(self, text: str) -> tuple[list[str], list]:
-        """The text cut before white space, and each part's value."""
-        if len(self.exact) + len(self.after_space) > self.limit:
-            self.exact.clear()
-            self.after_space.clear()
-        if _LOOSE_SPACE.search(text):
-            parts = [text] if _SEPARATORS.search(text) else _CHUNKS.findall(text)
-            self._learn(parts)
-            return parts, list(map(self.exact.__getitem__, parts))
-        parts = text.split(" ")
-        rest = parts[1:]
-        values = list(map(self.after_space.get, rest))
-        if None in values:
-            self._learn_after_space({p for p, v in zip(rest, values) if v is None})
-            values = list(map(self.after_space.__getitem__, rest))
-        if parts[0]:
-            self._learn(parts[:1])
-            values.insert(0, self.exact[parts[0]])
-        else:
-            values.insert(0, self.join([]))
-        return parts, values
-
-    def encode(self, text: str | None):
-        """The ids as little-endian unsigned 32-bit integers, or their number."""
-        return self.join(self.pieces(text)[1]) if text else self.join([])
-
-    def _learn_after_space(self, parts: set[str]) -> None:
-        split = {p: [" " + p] if _SEPARATORS.search(p) else _PIECES.findall(" " + p) for p in parts}
-        self._learn({x for pieces in split.values() for x in pieces})
-        for part, pieces in split.items():
-            self.after_space[part] = self.join([self.exact[x] for x in pieces])
-
-    def _learn(self, pieces) -> None:
-        new = [x for x in dict.fromkeys(pieces) if x not in self.exact]
+        self.known: dict = {}  # values of pieces
+        self.older: dict = {}
+
+    def pieces(self, texts: list[str | None]) -> Iterator[tuple[list[str], list]]:
+        """Each text cut before white space, and the parts' values. Parts after the first may lack the space before them."""
+        for _, part in in_parts(texts, 2_000_000):
+            loose = [bool(t and _LOOSE_SPACE.search(t)) for t in part]
+            cut = [
+                [] if not t else t.split(" ") if not wide else [t] if _SEPARATORS.search(t) else _CHUNKS.findall(t)
+                for t, wide in zip(part, loose)
+            ]
+            whole = {x for parts, wide in zip(cut, loose) for x in (parts if wide else parts[:1])}
+            spaced = set().union(*(parts[1:] for parts, wide in zip(cut, loose) if not wide))
+            exact, after_space = self._values(whole), self._after_space(spaced)
+            for parts, wide in zip(cut, loose):
+                first = parts if wide else parts[:1]
+                yield parts, [*map(exact.__getitem__, first), *map(after_space.__getitem__, parts[len(first) :])]
+
+    def encode(self, texts: list[str | None]) -> Iterator:
+        """Each text's ids as little-endian unsigned 32-bit integers, or their number."""
+        return (self.join(values) for _, values in self.pieces(texts))
+
+    def _after_space(self, parts: set[str]) -> dict:
+        """Values of words with a space before them, by the words."""
+        plain = {p for p in parts if _PLAIN.fullmatch(p)}
+        split = {p: [" " + p] if _SEPARATORS.search(p) else _PIECES.findall(" " + p) for p in parts - plain}
+        values = self._values({" " + p for p in plain}.union(*split.values()))
+        found = {p: values[" " + p] for p in plain}
+        found.update((p, self.join([values[x] for x in pieces])) for p, pieces in split.items())
+        return found
+
+    def _values(self, pieces: set[str]) -> dict:
+        """The pieces' values; unknown ones are encoded."""
+        if len(self.known) > self.limit:
+            self.older, self.known = self.known, {}
+        new = [x for x in pieces if x not in self.known]
+        self.known.update((x, self.older[x]) for x in new if x in self.older)
+        new = [x for x in new if x not in self.known]
         words = [x for x in new if _WORD.fullmatch(x)]
         if len(words) > 1 and self._learn_words(words):
-            new = [x for x in new if x not in self.exact]
+            new = [x for x in new if x not in self.known]
         for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False) if new else []):
-            self.exact[piece] = self.value(found.ids)
+            self.known[piece] = len(found.ids) if self.counts else np.array(found.ids, "<u4").tobytes()
+        return {x: self.known[x] for x in pieces}
 
     def _learn_words(self, words: list[str]) -> bool:
         """Encode many plain words in one call, a line each, and tell them apart by the tokenizer's own word numbers."""
@@ -91,9 +97,12 @@ class PieceEncoder:
         if not steps:
             return False
         numbers = np.arange(len(words)) * steps
-        ids = found.ids
-        for word, a, b in zip(words, np.searchsorted(at, numbers), np.searchsorted(at, numbers, "right")):
-            self.exact[word] = self.value(ids[a:b])
+        starts, ends = np.searchsorted(at, numbers), np.searchsorted(at, numbers, "right")
+        if self.counts:
+            self.known.update(zip(words, (ends - starts).tolist()))
+        else:
+            ids = np.array(found.ids, "<u4").tobytes()
+            self.known.update((w, ids[a:b]) for w, a, b in zip(words, (4 * starts).tolist(), (4 * ends).tolist()))
         return True
 
 

@@ -35,8 +35,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int
         end = np.uint32(end_id).tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
+                ids += end
                 total = len(ids) // 4
                 first = total % size or min(size, total)
                 cuts = [0, *range(first, total + 1, size)]

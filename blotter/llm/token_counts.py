@@ -35,8 +35,8 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str, text: str = "text", name
         encoder = piece_encoder(tokenizer, counts=True)
         for texts in batches:
             ends, tokens = [], []
-            for value in texts:
-                parts, counts = encoder.pieces(value) if value else ([], [])
+            values = texts.tolist()
+            for value, (parts, counts) in zip(values, encoder.pieces(values)):
                 lengths = np.fromiter(map(len, parts), np.int32, len(parts))
                 if len(parts) > 1 and sum(lengths.tolist()) < len(value):  # cut at single spaces, which belong to the next part
                     lengths[1:] += 1

@@ -137,8 +137,8 @@ def write_shards(
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                held.append(np.frombuffer(encoder.encode(text) + end, "<u4").astype(keep))
+            for doc_id, ids in zip(batch["doc_id"].tolist(), encoder.encode(batch["text"].tolist())):
+                held.append(np.frombuffer(ids + end, "<u4").astype(keep))
                 doc_ids.append(doc_id)
                 size += len(held[-1])
                 if size >= shard_tokens:
