@@ -31,7 +31,14 @@ def iso_year(ts: Column | str) -> Column:
 
 def week_start(ts: Column | str) -> Column:
     """Monday (a DATE) of the ISO week holding ``ts``."""
-    return F.to_date(F.date_trunc("week", _col(ts)))
+    return F.date_sub(F.to_date(_col(ts)), weekday_monday0(ts))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The clock hour holding ``ts``, without a zone like ``ts`` itself."""
+    ts = _col(ts)
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), zero, zero)
 
 
 def calendar_parts(ts: Column | str) -> list[Column]:

@@ -21,16 +21,18 @@ def _district_rows(cur: DataFrame, exclude: list[int] = RETIRED) -> DataFrame:
     ).withColumn("district", F.col("district_num"))
 
 
-def paired_district_rates_of(cur: DataFrame, boundary: int = BOUNDARY, lengths=LENGTHS) -> DataFrame:
+def paired_district_rates_of(
+    cur: DataFrame, boundary: int = BOUNDARY, lengths=LENGTHS, exclude: list[int] = RETIRED
+) -> DataFrame:
     """District rates before and after ``boundary``; one-sided districts dropped."""
-    return period_rates(_district_rows(cur), "district", boundary, lengths).select(
+    return period_rates(_district_rows(cur, exclude), "district", boundary, lengths).select(
         F.col("district").cast("int").alias("district"), "before", "after", "diff"
     )
 
 
-def paired_district_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly incident rate of each district up to 2011 and after it."""
-    return paired_district_rates_of(current(spark, data_dir))
+def paired_district_rates(spark: SparkSession, data_dir: str, exclude: list[int] = RETIRED) -> DataFrame:
+    """Yearly incident rate of each district up to 2011 and after it, without the districts in ``exclude``."""
+    return paired_district_rates_of(current(spark, data_dir), exclude=exclude)
 
 
 _RATES_SQL = CURRENT_INCIDENTS_SQL + """,
@@ -56,9 +58,9 @@ SELECT CAST(count(d) AS BIGINT) AS n, avg(d) AS mean_diff,
        CAST(count(d) - 1 AS BIGINT) AS dof"""
 
 
-def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paired test of district rates up to 2011 against the years after."""
-    return paired_test(paired_district_rates(spark, data_dir))
+def period_comparison(spark: SparkSession, data_dir: str, exclude: list[int] = RETIRED) -> DataFrame:
+    """Paired test of district rates up to 2011 against the years after, without the districts in ``exclude``."""
+    return paired_test(paired_district_rates(spark, data_dir, exclude))
 
 
 PERIOD_COMPARISON_SQL = _RATES_SQL + _TEST_SELECT_SQL + """

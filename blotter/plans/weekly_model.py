@@ -31,7 +31,7 @@ FORECAST_WEEKS = 26
 
 
 def _examples(
-    spark: SparkSession, data_dir: str, seed: int = SEED, with_schools: bool = True, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, seed: int = SEED, with_schools: bool = True, work_dir: str | None = None, cutoff=CUTOFF
 ):
     """Panel rows with label, week and beat indices, school count and split.
 
@@ -41,16 +41,15 @@ def _examples(
     deduplication over whole rows runs once for the several actions of a
     training run, and later stages do not depend on its lineage.
 
-    Returns the examples, the beat index and the number of beats in it.
+    Returns the examples and the beat index.
     """
-    cur = before_cutoff(current(spark, data_dir), CUTOFF).select("beat", "ts")
+    cur = before_cutoff(current(spark, data_dir), cutoff).select("beat", "ts")
     if work_dir is not None:
         path = os.path.join(work_dir, "incidents")
         cur.write.parquet(path)
         cur = spark.read.parquet(path)
-    panel = weekly_beat_panel_of(cur, CUTOFF)
-    index = beat_index_of(cur, CUTOFF)
-    n_beats = index.count()
+    panel = weekly_beat_panel_of(cur, cutoff)
+    index = beat_index_of(cur, cutoff)
     rows = panel.join(small_side(index.select("beat", F.col("idx").alias("beat_index"))), "beat")
     if with_schools:
         beat_map = mapping_of(cur, tables.beat_overrides(spark, data_dir), tables.schools(spark, data_dir))
@@ -68,12 +67,12 @@ def _examples(
         "n_schools",
         hash_split([F.col("beat"), F.col("iso_year"), F.col("week")], seed).alias("is_train"),
     )
-    return examples, index, n_beats
+    return examples, index
 
 
-def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_features(spark: SparkSession, data_dir: str, cutoff=CUTOFF, seed: int = SEED) -> DataFrame:
     """The labelled, encoded examples of the weekly model with their split."""
-    examples, _, _ = _examples(spark, data_dir)
+    examples, _ = _examples(spark, data_dir, seed, cutoff=cutoff)
     return examples
 
 
@@ -89,9 +88,10 @@ FROM panel JOIN idx USING (beat) JOIN mapping USING (beat) WHERE n_schools > 0""
 _KEYS = ["beat", "iso_year", "week"]
 
 
-def _train(spark: SparkSession, data_dir: str, purpose: str, with_schools: bool = True, forecast: bool = False):
+def _train(spark: SparkSession, data_dir: str, purpose: str, with_schools: bool = True, forecast: bool = False, cutoff=CUTOFF, seed: int = SEED):
     out_dir = job_folder(spark, purpose)
-    examples, index, n_beats = _examples(spark, data_dir, with_schools=with_schools, work_dir=out_dir)
+    examples, index = _examples(spark, data_dir, seed, with_schools, out_dir, cutoff)
+    n_beats = index.count()
     if forecast:
         weeks = examples.select("iso_year", "week").distinct()
         recent = weeks.select(
@@ -110,14 +110,14 @@ def _train(spark: SparkSession, data_dir: str, purpose: str, with_schools: bool
         features,
         max(n_beats, WEEKS),
         out_dir,
-        SEED,
+        seed,
         baseline_by="beat" if forecast else None,
     ) + (out_dir,)
 
 
-def weekly_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the hash split and report test error against the mean baseline."""
-    metrics, _, _ = _train(spark, data_dir, "weekly-model")
+def weekly_count_model(spark: SparkSession, data_dir: str, cutoff=CUTOFF, seed: int = SEED) -> DataFrame:
+    """Train on incidents before ``cutoff``, split by ``seed``, and report test error against the mean baseline."""
+    metrics, _, _ = _train(spark, data_dir, "weekly-model", cutoff=cutoff, seed=seed)
     return metrics
 
 

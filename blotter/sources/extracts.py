@@ -26,7 +26,7 @@ from blotter.sources.tables import INCIDENT_COLUMNS
 FIELD_PATTERN = r'[^,"]*(?:"[^"]*"[^,"]*)*'
 N_FIELDS = len(INCIDENT_COLUMNS)
 RECORD_PATTERN = rf"^{FIELD_PATTERN}(?:,{FIELD_PATTERN}){{{N_FIELDS - 1}}}\z"
-FIELD_SPLIT_PATTERN = rf"(?:^|,)({FIELD_PATTERN})"
+FIELD_SPLIT_PATTERN = rf",({FIELD_PATTERN})"
 
 
 def without_cr(line: Column) -> Column:
@@ -66,8 +66,12 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
 
 
 def record_fields(text: Column) -> Column:
-    """The 22 field texts of a validated record line, unquoted."""
-    return F.transform(F.regexp_extract_all(text, F.lit(FIELD_SPLIT_PATTERN), F.lit(1)), unquote)
+    """The 22 field texts of a validated record line, unquoted.
+
+    A comma is put before the line, so that every field, an empty first one
+    too, is what follows a comma.
+    """
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_SPLIT_PATTERN), F.lit(1)), unquote)
 
 
 def typed_records(classified: DataFrame) -> DataFrame:

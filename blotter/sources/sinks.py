@@ -40,8 +40,12 @@ def plain_number(c: Column) -> Column:
 
 
 def write_headerless_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Write ``df`` as CSV without a header; quotes only where a field needs them."""
-    df.write.mode(_mode(overwrite)).option("header", "false").option("escape", '"').csv(path)
+    """Write ``df`` as CSV without a header; quotes only where a field needs them.
+
+    White space around values is kept.
+    """
+    options = {"header": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode(_mode(overwrite)).options(**options).csv(path)
 
 
 def write_lines(lines: DataFrame, path: str, overwrite: bool = False) -> None:

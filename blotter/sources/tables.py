@@ -31,6 +31,12 @@ INCIDENT_SCHEMA = (
     "longitude double, location string"
 )
 
+# The 80 columns of a school report card, in file order.
+SCHOOL_COLUMNS = [
+    "school_id", "name_of_school", "school_type", "street_address", "city", "state", "zip_code", "phone_number", "link",
+    *[f"metric_{i:02}" for i in range(9, 77)], "police_district", "ward", "community_area_number",
+]
+
 EXPORT_LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 
 
@@ -81,8 +87,14 @@ def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_schools_csv(spark: SparkSession, path: str) -> DataFrame:
-    """School report-card CSV files (with a header line); every column as text."""
-    return spark.read.options(**CSV_OPTIONS).csv(path)
+    """School report-card CSV files (with a header line) as the school table.
+
+    Columns are taken by position and named as in ``SCHOOL_COLUMNS``, whatever
+    the header calls them; the id is typed, all others are text.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    named = raw.select(*[raw[i].alias(c) for i, c in enumerate(SCHOOL_COLUMNS)])
+    return named.withColumn("school_id", named["school_id"].try_cast("bigint"))
 
 
 def read_beat_overrides_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -25,8 +25,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from blotter.functions.calendar import iso_week, iso_year, weekday_monday0
+from blotter.functions.calendar import hour_start, iso_week, iso_year, weekday_monday0
 from blotter.functions.parsing import exact_flag, incident_time, year_number
 from blotter.operators.versions import version_order_key
 from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA
@@ -66,7 +67,7 @@ def _deltas_views(deltas: DataFrame) -> dict[str, DataFrame]:
         "beat", iso_year("ts").cast("int").alias("iso_year"), iso_week("ts").cast("int").alias("week")
     ).agg(F.sum("sign").alias("n"))
     blocks = rows.where(F.col("year_num") > 2011).groupBy("block").agg(F.sum("sign").alias("n"))
-    hours = timed.groupBy("block", F.date_trunc("hour", "ts").alias("window_start")).agg(F.sum("sign").alias("n"))
+    hours = timed.groupBy("block", hour_start("ts").alias("window_start")).agg(F.sum("sign").alias("n"))
     return {"arrest_profile": profile, "weekly_beat_counts": weekly, "block_counts": blocks, "block_hours": hours}
 
 
@@ -85,7 +86,9 @@ class IncidentMerge:
         best = batch.groupBy("id").agg(F.max(order).alias("_new"))
         log_path = self.path("changelog")
         if path_exists(spark, log_path):
-            earlier = spark.read.parquet(log_path).where(F.col("batch") < batch_id)
+            # With its schema given, a log left empty by a failed first write reads as empty.
+            kept = StructType().add("id", "long").add("_v", best.schema["_new"].dataType).add("batch", "integer")
+            earlier = spark.read.schema(kept).parquet(log_path).where(F.col("batch") < batch_id)
             stored = (
                 earlier.join(best.select("id"), "id", "left_semi").groupBy("id").agg(F.max("_v").alias("_old"))
             )

@@ -43,9 +43,8 @@ class LateFlagger:
         marks_path = os.path.join(self.root, "event_time")
         prior = None
         if path_exists(spark, marks_path):
-            prior = (
-                spark.read.parquet(marks_path).where(F.col("batch") < batch_id).agg(F.max("event_time")).first()[0]
-            )
+            marks = spark.read.schema("event_time timestamp_ntz, batch int").parquet(marks_path)
+            prior = marks.where(F.col("batch") < batch_id).agg(F.max("event_time")).first()[0]
         records = batch.groupBy("id", "date").agg(
             F.max("block").alias("block"), F.max("primary_type").alias("primary_type")
         )
