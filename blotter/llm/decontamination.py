@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import in_small_batches
 from blotter.llm.word_hashes import Words, in_parts, mix
 from blotter.session import job_folder
 from blotter.sources.tables import read_table
@@ -172,6 +173,7 @@ def with_passages(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, nam
     an existing column of that name is replaced. Many passages are sought block
     by block, so that neither the driver nor a task holds more than one block.
     """
+    docs = in_small_batches(docs)
     spark = docs.sparkSession
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     docs = docs.withColumn(name, F.array().cast(PASSAGES_TYPE))

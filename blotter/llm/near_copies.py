@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import in_small_batches
 from blotter.llm.word_hashes import Words, in_parts, mix
 from blotter.operators.graph import connected_components
 from blotter.operators.joins import small_side
@@ -162,6 +163,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     separate, each grouped by its own text; a null ``doc_id`` is in no group.
     Other columns are ignored.
     """
+    docs = in_small_batches(docs)
     spark, folder = docs.sparkSession, job_folder(docs.sparkSession, "near-copies")
 
     def stored(df: DataFrame, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import in_small_batches
 from blotter.llm.encoding import piece_encoder, tokenizer_file
 from blotter.session import job_folder
 from blotter.sources.tables import read_table
@@ -43,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int
                 rows += [(doc_id, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES_SCHEMA)
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(cut, PIECES_SCHEMA)
 
 
 class SquaresPacker:

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import in_small_batches
 from blotter.llm.encoding import piece_encoder, tokenizer_file
 from blotter.sources.tables import read_table
 
@@ -44,7 +45,7 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str, text: str = "text", name
                 tokens.append(np.cumsum(np.array(counts, np.int32), dtype=np.int32))
             yield pd.DataFrame({"ends": ends, "tokens": tokens})
 
-    return docs.withColumn(name, prefixes(F.col(text)))
+    return in_small_batches(docs).withColumn(name, prefixes(F.col(text)))
 
 
 def total_tokens(prefix: Column) -> Column:

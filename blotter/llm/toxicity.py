@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import in_small_batches
 from blotter.llm.word_hashes import Words, in_parts
 from blotter.sources.tables import read_table
 
@@ -67,7 +68,7 @@ def train(
     ``contrast`` standard deviations, and all identity terms. Without
     rows of both classes, every score is the share of toxic rows (0 for none).
     """
-    labelled = labelled.where("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
+    labelled = in_small_batches(labelled).where("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

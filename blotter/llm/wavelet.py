@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import in_small_batches
 from blotter.llm.encoding import piece_encoder, tokenizer_file
 from blotter.session import job_folder
 from blotter.sources.tables import read_table
@@ -147,7 +148,7 @@ def write_shards(
         if held:
             yield close()
 
-    ordered = docs.where("doc_id IS NOT NULL").select("doc_id", "text").repartitionByRange(partitions, "doc_id")
+    ordered = in_small_batches(docs).where("doc_id IS NOT NULL").select("doc_id", "text").repartitionByRange(partitions, "doc_id")
     ordered.sortWithinPartitions("doc_id").mapInPandas(shards, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
