@@ -3,7 +3,8 @@
 One-permutation MinHash hashes every run of five words once. The top bits of a
 hash name its bin, and each bin keeps its smallest hash. An empty bin takes the
 value of the first filled bin in a fixed random order of its own, the same for
-every document. Four low bits of each bin are kept; the share of bins that
+every document. Four bits of each bin are kept, drawn anew for each bin so that bins
+with one borrowed value don't all agree by one chance; the share of bins that
 agree by chance is taken off again when fingerprints are compared.
 """
 
@@ -73,7 +74,9 @@ def fingerprint(text: Column) -> Column:
             rest = F.array_min(F.transform(filled, lambda value: F.struct(F.xxhash64(b, _bin(value)), value.alias("value"))))
             return F.coalesce(*(F.when(_filled(value), value) for value in tried), rest["value"])
 
-        return F.transform(bins, lambda value, b: F.when(_filled(value), value).otherwise(borrowed(b)))
+        values = F.transform(bins, lambda value, b: F.when(_filled(value), value).otherwise(borrowed(b)))
+        # Odd factors below 2 ** 31 keep the products within 62 bits.
+        return F.transform(values, lambda value, b: F.shiftright(value.bitwiseAND(F.lit((1 << 31) - 1)) * (b.cast("long") * 5308870 + 24691), 27))
 
     def fill(bins: Column) -> Column:
         return _with(F.filter(bins, _filled), lambda filled: densified(bins, filled))
