@@ -26,7 +26,7 @@ from blotter.sources.tables import read_table
 REPEATS = 12  # finds 99 percent of passages with a tenth of their words edited
 SAMPLES = 3  # steps that make a key
 MIN_WORDS = 8
-BLOCK_ITEMS = 5_000  # passages that one search of the documents takes along
+BLOCK_BYTES = 500_000  # text of the passages that one search of the documents takes along
 #: White space and ASCII marks part words, so that punctuation makes no difference.
 _PARTING = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _COINS = mix(np.arange(1, 64 * REPEATS + 1, dtype=np.uint64)).reshape(REPEATS, 64)
@@ -94,10 +94,11 @@ class PassageIndex:
         self.tables = []
         for width, numbers in by_width.items():
             words = np.concatenate([self.items[n][1] for n in numbers])
-            begins = np.cumsum([0, *(len(self.items[n][1]) for n in numbers)])[:-1]
-            shifts = np.arange(width // 2)  # documents have a window at every such many words
-            starts = (begins[:, None] + shifts).ravel()
-            owners, shifts = np.repeat(numbers, len(shifts)), np.tile(shifts, len(numbers))
+            lengths = np.array([len(self.items[n][1]) for n in numbers])
+            counts = lengths - width + 1  # a window at every word, so that any part of a passage leads to it
+            shifts = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            starts = np.repeat(np.cumsum(lengths) - lengths, counts) + shifts
+            owners, shifts = np.repeat(numbers, counts).astype(np.int32), shifts.astype(np.int32)
             for repeat in range(REPEATS):
                 known: list[np.ndarray] = []
                 keys = walk_keys(words, starts, width, repeat, known, learn=True)[1]
@@ -175,7 +176,7 @@ def with_passages(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, nam
     """
     docs = in_small_batches(docs)
     spark = docs.sparkSession
-    blocks = max(1, -(-items.count() // BLOCK_ITEMS))
+    blocks = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES))
     docs = docs.withColumn(name, F.array().cast(PASSAGES_TYPE))
     for block in range(blocks):
         if block:

@@ -98,6 +98,17 @@ def test_passages_are_found_with_edits_and_clean_texts_left(spark, empty):
     assert decontamination.without_passages(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_passages_changed_or_cut_at_the_start_are_found():
+    items = [(n, " ".join(_words(59 if n < 40 else 150, 2000 + n))) for n in range(80)]
+    texts = []
+    for n, text in items:
+        words = text.split()
+        copy = [*_edited(words[:22], 11, n), *words[22:]] if n < 40 else words[25:]
+        texts.append(" ".join([*_words(50, 3000 + n), *copy, *_words(30, 4000 + n)]))
+    found = decontamination.PassageIndex(items, 0.2).search(texts)
+    assert [[r["item_id"] for r in rows] for rows in found] == [[n] for n in range(80)]
+
+
 def test_personal_data_is_found_and_redacted(spark, empty):
     card = "4111 1111 1111 1111"
     texts = [
