@@ -5,7 +5,9 @@ and then, by a coin tossed for that step and word, moves on or stays. The walks
 through two passages a few edits apart soon read the same words again, so edit
 distance becomes Hamming distance. Each repetition tosses new coins and samples
 a few steps as a key. Windows of the documents whose key is that of a passage
-are compared with the whole passage word by word.
+are compared with the whole passage word by word. Passages too short for walks
+are cut into one part more than they may have edits, so that one part is
+unchanged in every copy; where a document has a part, it is compared too.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from blotter.sources.tables import read_table
 
 REPEATS = 12  # finds 99 percent of passages with a tenth of their words edited
 SAMPLES = 3  # steps that make a key
-MIN_WORDS = 8
+WALK_WORDS = 8  # shorter passages are sought by their parts
 BLOCK_BYTES = 500_000  # text of the passages that one search of the documents takes along
 #: White space and ASCII marks part words, so that punctuation makes no difference.
 _PARTING = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -65,6 +67,14 @@ def walk_keys(
     return starts, keys
 
 
+def run_keys(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Keys of the runs of ``length`` words from each start."""
+    keys = np.zeros(len(starts), np.uint64)
+    for step in range(length):
+        keys = mix(keys ^ words[starts + step])
+    return keys
+
+
 def alignment(item: np.ndarray, text: np.ndarray, anchored: bool = False) -> tuple[int, int]:
     """Fewest word edits between ``item`` and a stretch of ``text``, and where that ends.
 
@@ -80,18 +90,26 @@ def alignment(item: np.ndarray, text: np.ndarray, anchored: bool = False) -> tup
 
 
 class PassageIndex:
-    """Walk keys of a block of passages, and the comparison with documents."""
+    """Keys of a block of passages, and the comparison with documents."""
 
     def __init__(self, items: list[tuple[int, str | None]], max_edits: float):
         self.max_edits = max_edits
-        found = Words([text for _, text in items], _PARTING)
+        found = Words([text for _, text in items], _PARTING, characters=True)
         spans = zip(items, found.bounds, found.bounds[1:])
-        self.items = [(item_id, found.hashes[a:b]) for (item_id, _), a, b in spans if b - a >= MIN_WORDS]
+        self.items = [(item_id, found.hashes[a:b]) for (item_id, _), a, b in spans if b > a]
         self.sets = [frozenset(words.tolist()) for _, words in self.items]
-        by_width = defaultdict(list)
+        by_width, parts = defaultdict(list), defaultdict(list)
         for number, (_, words) in enumerate(self.items):
-            by_width[window_words(len(words))].append(number)
+            if len(words) >= WALK_WORDS:
+                by_width[window_words(len(words))].append(number)
+                continue
+            cuts = np.linspace(0, len(words), min(int(max_edits * len(words)) + 1, len(words)) + 1).astype(int)
+            for a, b in zip(cuts, cuts[1:]):
+                parts[b - a].append((run_keys(words, np.array([a]), b - a)[0], number, a))
         self.tables = []
+        for length, rows in parts.items():
+            keys, owners, shifts = (np.array(column) for column in zip(*sorted(rows)))
+            self.tables.append((length, None, [], keys, owners, shifts))
         for width, numbers in by_width.items():
             words = np.concatenate([self.items[n][1] for n in numbers])
             lengths = np.array([len(self.items[n][1]) for n in numbers])
@@ -107,22 +125,25 @@ class PassageIndex:
 
     def search(self, texts: list[str | None]) -> Iterator[list[dict]]:
         """The passages found in each text, each with its place in characters."""
-        found = Words(texts, _PARTING)
+        found = Words(texts, _PARTING, characters=True)
         pairs = []
         for width, repeat, known, keys, owners, shifts in self.tables:
-            starts = np.arange(0, len(found.hashes) - width + 1, width // 2)
+            starts = np.arange(0, len(found.hashes) - width + 1, 1 if repeat is None else width // 2)
             owner = np.searchsorted(found.bounds, starts, "right")
             starts = starts[starts + width <= found.bounds[np.minimum(owner, len(texts))]]
-            starts, seen = walk_keys(found.hashes, starts, width, repeat, known)
+            if repeat is None:
+                seen = run_keys(found.hashes, starts, width)
+            else:
+                starts, seen = walk_keys(found.hashes, starts, width, repeat, known)
             low, high = np.searchsorted(keys, seen), np.searchsorted(keys, seen, "right")
             hits = np.repeat(np.arange(len(seen)), high - low)
             at = np.arange(len(hits)) - np.repeat(np.cumsum(high - low) - high, high - low)
             begins = starts[hits] - shifts[at]
             pairs.append(np.stack([np.searchsorted(found.bounds, starts[hits], "right") - 1, owners[at], begins], axis=1))
         matches: list[dict[int, dict]] = [{} for _ in texts]
-        for text, number, begin in np.unique(np.concatenate(pairs), axis=0).tolist() if pairs else []:
+        for text, number, low, high in self._stretches(np.concatenate(pairs)) if pairs else []:
             if number not in matches[text] or matches[text][number]["edits"]:
-                self._compare(found, text, number, begin, matches)
+                self._compare(found, text, number, low, high, matches)
         for text, held in zip(texts, matches):
             rows = []
             for number, match in sorted(held.items()):
@@ -134,19 +155,29 @@ class PassageIndex:
                 })
             yield rows
 
-    def _compare(self, found: Words, text: int, number: int, begin: int, matches: list[dict[int, dict]]) -> None:
-        """Keep the passage for the text if its words around ``begin`` are near enough and nearer than before."""
+    def _stretches(self, pairs: np.ndarray) -> list[list[int]]:
+        """Text, passage, first and last begin of the places to compare; those that overlap are one, so no word is compared twice."""
+        text, number, begin = pairs[np.lexsort(pairs.T[::-1])].T
+        lengths = np.array([len(words) for _, words in self.items])
+        reach = (lengths + 2 * (self.max_edits * lengths).astype(np.int64))[number[1:]]
+        apart = (text[1:] != text[:-1]) | (number[1:] != number[:-1]) | (begin[1:] - begin[:-1] > reach)
+        firsts = np.flatnonzero(np.concatenate([np.ones(min(1, len(text)), bool), apart]))
+        lasts = np.append(firsts[1:], len(text))[: len(firsts)] - 1
+        return np.stack([text[firsts], number[firsts], begin[firsts], begin[lasts]], axis=1).tolist()
+
+    def _compare(self, found: Words, text: int, number: int, low: int, high: int, matches: list[dict[int, dict]]) -> None:
+        """Keep the passage for the text if its words around begins ``low`` to ``high`` are near enough and nearer than before."""
         words = self.items[number][1]
         most = int(self.max_edits * len(words))
-        first = max(begin - most, int(found.bounds[text]))
-        around = found.hashes[first : min(begin + len(words) + most, int(found.bounds[text + 1]))]
+        first = max(low - most, int(found.bounds[text]))
+        around = found.hashes[first : min(high + len(words) + most, int(found.bounds[text + 1]))]
         if len(self.sets[number].intersection(around.tolist())) < len(self.sets[number]) - most:
             return
         edits, end = alignment(words, around)
         best = matches[text].get(number)
         if edits > most or best and best["edits"] <= edits:
             return
-        start = end - alignment(words[::-1], around[:end][::-1], anchored=True)[1]
+        start = end - alignment(words[::-1], around[max(0, end - len(words) - most) : end][::-1], anchored=True)[1]
         base = found.text_starts[text]
         matches[text][number] = {
             "edits": edits, "start": int(found.starts[first + start] - base), "end": int(found.ends[first + end - 1] - base),
@@ -168,10 +199,10 @@ def with_passages(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, nam
 
     A passage (``item_id``, ``text``) counts as held if some stretch of the text
     differs from it by at most ``max_edits`` of its words; case A-Z, white space
-    and ASCII marks make no difference. Each comes once per text with its best
-    place in characters. Passages of fewer than 8 words, and null ones, are too
-    common to tell anything and aren't sought. Null and empty texts hold none;
-    an existing column of that name is replaced. Many passages are sought block
+    and ASCII marks make no difference. In scripts without spaces, such as
+    Chinese or Thai, each character counts as a word. Each passage comes once per
+    text with its best place in characters. Passages without words, null and
+    empty texts match nothing; an existing column of that name is replaced. Many passages are sought block
     by block, so that neither the driver nor a task holds more than one block.
     """
     docs = in_small_batches(docs)

@@ -16,6 +16,11 @@ _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _WEIGHTS = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 64, 256, np.uint64)[_LOWER]
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+#: Characters of scripts without spaces between words: where each range begins and where it has ended.
+_UNSPACED = np.array([
+    0x0E00, 0x10A0, 0x1780, 0x1800, 0x1950, 0x1A00, 0x1A20, 0x1AB0, 0x2E80, 0x2FE0, 0x3000, 0x3130, 0x31A0, 0x3200,
+    0x3400, 0x4DC0, 0x4E00, 0xA000, 0xA980, 0xAA00, 0xAA60, 0xAAE0, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000,
+])
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse
 _STEPS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
@@ -41,15 +46,32 @@ def _powers_to(n: int) -> np.ndarray:
     return _powers
 
 
+def unspaced_edges(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces, such as Chinese or Thai, begin and end in UTF-8 text with a space after it."""
+    at = np.flatnonzero(data >= 0xE0)
+    long = data[at] >= 0xF0
+    first, *more = (data[at + n].astype(np.int64) & 63 for n in range(4))
+    codes = (first & 15) << 12 | more[0] << 6 | more[1]
+    codes = np.where(long, (codes & 0x7FFF) << 6 | more[2], codes)
+    unspaced = np.searchsorted(_UNSPACED, codes, "right") % 2 == 1
+    return np.unique(np.concatenate([at[unspaced], (at + 3 + long)[unspaced]]))
+
+
 class Words:
-    """The words of a batch of texts: ``hashes``, byte places, and where each text's words start."""
+    """The words of a batch of texts: ``hashes``, byte places, and where each text's words start.
+
+    With ``characters``, each character of a script without spaces is a word.
+    """
 
-    def __init__(self, texts: list[str | None], separators: np.ndarray = _SPACE):
+    def __init__(self, texts: list[str | None], separators: np.ndarray = _SPACE, characters: bool = False):
         encoded = [(t or "").encode("utf-8", "replace") for t in texts]
         joined = np.frombuffer(b" ".join([b"", *encoded, b""]), np.uint8)
         inside = ~separators[joined]
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
+        if characters and len(cuts := unspaced_edges(joined)):
+            cuts = cuts[inside[cuts - 1] & inside[cuts]]
+            self.starts, self.ends = (np.sort(np.concatenate([places, cuts])) for places in (self.starts, self.ends))
         up, down = _powers_to(len(joined) + 1)
         sums = np.zeros(len(joined) + 1, np.uint64)
         np.cumsum(_WEIGHTS[joined] * up[: len(joined)], out=sums[1:])

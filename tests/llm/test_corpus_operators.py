@@ -91,9 +91,9 @@ def test_passages_are_found_with_edits_and_clean_texts_left(spark, empty):
     rows += [(100 + n, " ".join(_words(200, 900 + n)), "", 0) for n in range(30)] + [(200, None, "", 0), (201, "too short", "", 0), (202, "", "", 0)]
     docs = spark.createDataFrame(rows, SCHEMA)
     found = decontamination.with_passages(docs, benchmark).select("doc_id", "text", F.explode("passages").alias("p")).collect()
-    assert {(r.doc_id, r.p.item_id) for r in found} == {(n, n) for n in range(30)}
-    assert all(r.text[r.p.start : r.p.end].lower() == items[r.doc_id][1] for r in found if not r.p.edits)
-    assert decontamination.without_passages(docs, benchmark).count() == 33
+    assert {(r.doc_id, r.p.item_id) for r in found} == {(n, n) for n in range(30)} | {(201, 99)}
+    assert all(r.text[r.p.start : r.p.end].lower() == dict(items)[r.p.item_id] for r in found if not r.p.edits)
+    assert decontamination.without_passages(docs, benchmark).count() == 32
     assert decontamination.without_passages(empty, benchmark).count() == 0
     assert decontamination.without_passages(docs, benchmark.limit(0)).count() == len(rows)
 
@@ -109,6 +109,21 @@ def test_passages_changed_or_cut_at_the_start_are_found():
     assert [[r["item_id"] for r in rows] for rows in found] == [[n] for n in range(80)]
 
 
+def test_short_passages_and_scripts_without_spaces_are_found():
+    items = [
+        (0, "Who wrote it?"), (1, "seven words make up this short one"), (2, "中国的首都是哪一座城市"), (3, "東京"),
+        (4, "ประเทศไทยมีกี่จังหวัด"), (5, "𠀀𠀁"), (6, "?!"), (7, None),
+    ]
+    texts = {
+        "They asked: who wrote  it, and when": [(0, "who wrote  it", 0)], "who never wrote it": [],
+        "now seven words make up that short one": [(1, "seven words make up that short one", 1)],
+        "问：中国的首都是哪一个城市？": [(2, "中国的首都是哪一个城市", 1)], "私は東京に住む": [(3, "東京", 0)], "東の京": [],
+        "ถามว่าประเทศไทยมีกี่จังหวัดครับ": [(4, "ประเทศไทยมีกี่จังหวัด", 0)], "a𠀀𠀁b": [(5, "𠀀𠀁", 0)], "?!": [],
+    }
+    found = decontamination.PassageIndex(items, 0.2).search(list(texts))
+    assert [[(r["item_id"], t[r["start"] : r["end"]], r["edits"]) for r in rows] for t, rows in zip(texts, found)] == [*texts.values()]
+
+
 def test_personal_data_is_found_and_redacted(spark, empty):
     card = "4111 1111 1111 1111"
     texts = [
