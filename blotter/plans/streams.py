@@ -17,7 +17,7 @@ from blotter.operators.stats import top_k
 from blotter.plans.common import CURRENT_INCIDENTS_SQL
 from blotter.plans.profiles import PROFILE_DIMENSIONS
 from blotter.session import job_folder
-from blotter.sources.tables import table_path
+from blotter.sources.tables import incidents, table_path
 from blotter.streaming import extracts as extract_stream
 from blotter.streaming import incidents as incident_stream
 from blotter.streaming import lateness
@@ -84,10 +84,10 @@ def streaming_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_late_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records arriving more than 30 days behind the stream's event time."""
+    """Incidents arriving more than 30 days behind the stream's event time."""
     root = job_folder(spark, "stream-late")
-    lateness.run_late_stream(spark, table_path(data_dir, "incidents"), root)
-    return lateness.late_records(spark, root)
+    lateness.run_arrival_stream(spark, table_path(data_dir, "incident_arrivals"), root)
+    return lateness.late_records(spark, root, incidents(spark, data_dir))
 
 
 STREAMING_CURRENT_INCIDENTS_SQL = CURRENT_INCIDENTS_SQL + """

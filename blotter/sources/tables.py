@@ -31,6 +31,8 @@ INCIDENT_SCHEMA = (
     "longitude double, location string"
 )
 
+ARRIVAL_SCHEMA = "id bigint, arrived_at timestamp_ntz"
+
 # The 80 columns of a school report card, in file order.
 SCHOOL_COLUMNS = [
     "school_id", "name_of_school", "school_type", "street_address", "city", "state", "zip_code", "phone_number", "link",

@@ -1,19 +1,15 @@
 """Flagging incident records that arrive long after their occurrence.
 
-The stream's event time at a record's arrival is the latest occurrence
-time of any record that arrived before it. A record is late when its own
-occurrence time lies more than ``allowed`` behind that event time, the
-records a watermark of that delay would drop from windowed counts.
+The event time at an incident's arrival is the latest occurrence time of any
+incident that arrived strictly earlier. An incident is late when it occurred
+more than ``allowed_days`` before that event time, as a watermark of that
+delay would drop it from windowed counts.
 
-Incident ids are issued as incidents are reported, so arrival order is
-id order: earlier batches first, and within a batch ascending id. Repeated
-copies of a record are collapsed first (one row per id and date text, a
-partial aggregate), so a heavily repeated id cannot swamp a task. The
-running maximum within a batch is a prefix scan in two steps, so no task
-sees more than its own partition: rows are range-partitioned by id, each
-partition's maximum (one row per partition) is combined across partitions
-in a tiny table, then each partition runs its own ordered window. The
-latest event time carries to the next batch in a one-row table per batch.
+Arrivals may be delivered in any order, so one read later can change the event
+time of those read before it. The stream therefore keeps every arrival, and
+event times are worked out over all of them. The running maximum is taken
+within each day, over one row per arrival time, and across days, over one row
+per day, so no task sees more than a day's arrival times or the list of days.
 """
 
 from __future__ import annotations
@@ -23,67 +19,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.calendar import epoch_seconds
 from blotter.functions.parsing import incident_time
 from blotter.operators.joins import small_side
-from blotter.sources.tables import INCIDENT_SCHEMA
+from blotter.operators.versions import current_versions
+from blotter.session import job_folder
+from blotter.sources.tables import ARRIVAL_SCHEMA
 from blotter.streaming.files import path_exists, stream_parquet
 
 ALLOWED_DAYS = 30
 
 
-class LateFlagger:
-    def __init__(self, root: str, allowed_days: int = ALLOWED_DAYS):
-        self.root = root
-        self.allowed_days = allowed_days
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        part = f"batch={batch_id}"
-        marks_path = os.path.join(self.root, "event_time")
-        prior = None
-        if path_exists(spark, marks_path):
-            marks = spark.read.schema("event_time timestamp_ntz, batch int").parquet(marks_path)
-            prior = marks.where(F.col("batch") < batch_id).agg(F.max("event_time")).first()[0]
-        records = batch.groupBy("id", "date").agg(
-            F.max("block").alias("block"), F.max("primary_type").alias("primary_type")
-        )
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        rows = (
-            records.repartitionByRange(partitions, "id", "date")
-            .select("id", "date", "block", "primary_type", incident_time("date").alias("ts"))
-            .withColumn("_p", F.spark_partition_id())
-            .persist()
-        )
-        try:
-            part_max = rows.groupBy("_p").agg(F.max("ts").alias("_pmax"))
-            before = part_max.select(
-                "_p",
-                F.max("_pmax").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
-            )
-            in_order = Window.partitionBy("_p").orderBy("id", "date").rowsBetween(Window.unboundedPreceding, -1)
-            within = F.max("ts").over(in_order)
-            scanned = rows.join(small_side(before), "_p").withColumn("_within", within)
-            prior_col = F.lit(prior).cast("timestamp_ntz")
-            stream_time = F.greatest(prior_col, F.col("_earlier"), F.col("_within"))
-            flagged = scanned.select("id", "date", "block", "primary_type", "ts", stream_time.alias("stream_time"))
-            lag = (epoch_seconds("stream_time") - epoch_seconds("ts")) / F.lit(86400.0)
-            late = flagged.where(F.col("ts").isNotNull() & F.col("stream_time").isNotNull()).select(
-                "*", lag.alias("lag_days")
-            ).where(F.col("lag_days") > self.allowed_days)
-            late.write.mode("overwrite").parquet(os.path.join(self.root, "late", part))
-            latest = rows.agg(F.max("ts").alias("_m")).select(F.greatest(prior_col, F.col("_m")).alias("event_time"))
-            latest.write.mode("overwrite").parquet(os.path.join(marks_path, part))
-        finally:
-            rows.unpersist()
-
-
-def run_late_stream(
-    spark: SparkSession, source: str, root: str, allowed_days: int = ALLOWED_DAYS, max_files_per_trigger: int | None = None
-) -> None:
-    stream = stream_parquet(spark, source, INCIDENT_SCHEMA, max_files_per_trigger)
+def run_arrival_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
+    """Add every arrival now available at ``source`` to those kept in ``root``, each once."""
     query = (
-        stream.writeStream.foreachBatch(LateFlagger(root, allowed_days))
+        stream_parquet(spark, source, ARRIVAL_SCHEMA, max_files_per_trigger)
+        .writeStream.format("parquet")
+        .option("path", os.path.join(root, "arrivals"))
         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -91,9 +42,33 @@ def run_late_stream(
     query.awaitTermination()
 
 
-def late_records(spark: SparkSession, root: str) -> DataFrame:
-    path = os.path.join(root, "late")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "id bigint, date string, block string, primary_type string, "
-                                     "ts timestamp_ntz, stream_time timestamp_ntz, lag_days double")
-    return spark.read.parquet(path).drop("batch")
+def event_times(arrived: DataFrame) -> DataFrame:
+    """For each ``arrived_at``, the latest ``ts`` among strictly earlier ones; NULL for the first."""
+    times = arrived.groupBy("arrived_at").agg(F.max("ts").alias("_latest")).withColumn("_day", F.to_date("arrived_at"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = times.groupBy("_day").agg(F.max("_latest").alias("_latest"))
+    days = days.select("_day", F.max("_latest").over(before.orderBy("_day")).alias("_earlier_days"))
+    same_day = F.max("_latest").over(before.partitionBy("_day").orderBy("arrived_at"))
+    return times.withColumn("_same_day", same_day).join(days, "_day").select(
+        "arrived_at", F.greatest("_earlier_days", "_same_day").alias("event_time")
+    )
+
+
+def late_records(spark: SparkSession, root: str, incidents: DataFrame, allowed_days: int = ALLOWED_DAYS) -> DataFrame:
+    """The late ones of the arrivals in ``root``: id, ts, arrived_at and event_time.
+
+    An id's ``ts`` is that of its current version in ``incidents``; ids without
+    one are left out and don't move the event time.
+    """
+    path = os.path.join(root, "arrivals")
+    if path_exists(spark, path):
+        arrivals = spark.read.schema(ARRIVAL_SCHEMA).parquet(path)
+    else:
+        arrivals = spark.createDataFrame([], ARRIVAL_SCHEMA)
+    current = current_versions(incidents).select("id", incident_time("date").alias("ts")).where("ts IS NOT NULL")
+    folder = job_folder(spark, "arrived")
+    current.join(arrivals, "id").select("id", "ts", "arrived_at").write.parquet(folder)
+    arrived = spark.read.parquet(folder)
+    timed = arrived.join(small_side(event_times(arrived)), "arrived_at")
+    late = F.col("ts") < F.col("event_time") - F.make_dt_interval(F.lit(allowed_days))
+    return timed.where(late).select("id", "ts", "arrived_at", "event_time")

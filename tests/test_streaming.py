@@ -1,13 +1,16 @@
 """Streams checked against their batch results: split input into several
 files, process them over several batches, stop and resume, replay a batch."""
 
+import itertools
 import os
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import sql_check
-from blotter.plans import cleaning, hotspots, ingest, profiles
+from blotter.functions.parsing import incident_time
+from blotter.plans import cleaning, hotspots, ingest, profiles, streams
 from blotter.streaming import extracts as extract_stream
 from blotter.streaming import incidents as incident_stream
 from blotter.streaming import lateness
@@ -77,19 +80,33 @@ def test_extract_stream_matches_batch_ingest(spark, odd, scratch):
     assert sql_check.spark_rows(rejects) == sql_check.spark_rows(ingest.incidents_rejects(spark, odd))
 
 
-def test_late_records_match_sequential_scan(spark, sf0001, scratch):
-    from blotter.functions.parsing import incident_time
+def _late_by_scan(spark, data_dir):
+    """Late incidents by one pass over the arrivals in order of time."""
+    current = cleaning.incidents_current(spark, data_dir).select("id", incident_time("date").alias("ts"))
+    arrivals = spark.read.parquet(os.path.join(data_dir, "incident_arrivals.parquet"))
+    rows = current.where("ts IS NOT NULL").join(arrivals, "id").collect()
+    late, latest = set(), None
+    for arrived_at, group in itertools.groupby(sorted(rows, key=lambda r: r.arrived_at), key=lambda r: r.arrived_at):
+        group = list(group)
+        late |= {(r.id, r.ts, arrived_at, latest) for r in group if latest and latest - r.ts > timedelta(days=30)}
+        latest = max([r.ts for r in group] + [latest] * (latest is not None))
+    return late
 
-    raw = spark.read.parquet(os.path.join(sf0001, "incidents.parquet"))
-    rows = raw.select("id", "date", incident_time("date").alias("ts")).distinct().orderBy("id", "date").collect()
-    expected, latest = set(), None
-    for r in rows:
-        if r.ts is not None and latest is not None and (latest - r.ts).total_seconds() > 30 * 86400:
-            expected.add((r.id, r.date))
-        if r.ts is not None and (latest is None or r.ts > latest):
-            latest = r.ts
-    src = _split(os.path.join(sf0001, "incidents.parquet"), os.path.join(scratch, "in"), 1)
+
+def test_late_incidents_follow_arrival_times(spark, odd):
+    found = streams.streaming_late_incidents(spark, odd)
+    assert found.columns == ["id", "ts", "arrived_at", "event_time"]
+    rows = [tuple(r) for r in found.collect()]
+    assert rows and len(rows) == len(set(rows)) and set(rows) == _late_by_scan(spark, odd)
+
+
+def test_late_incidents_do_not_depend_on_batches(spark, sf0001, scratch):
+    src = _split(os.path.join(sf0001, "incident_arrivals.parquet"), os.path.join(scratch, "in"), 5)
+    for n in range(5):  # the last arrivals are read first
+        os.utime(os.path.join(src, f"part-{n:03d}.parquet"), (10**9 - n, 10**9 - n))
     root = os.path.join(scratch, "late")
-    lateness.run_late_stream(spark, src, root)
-    got = {(r.id, r.date) for r in lateness.late_records(spark, root).collect()}
-    assert got == expected
+    for _ in range(2):
+        lateness.run_arrival_stream(spark, src, root, max_files_per_trigger=2)
+    raw = spark.read.parquet(os.path.join(sf0001, "incidents.parquet"))
+    rows = [tuple(r) for r in lateness.late_records(spark, root, raw).collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == _late_by_scan(spark, sf0001)
