@@ -66,6 +66,12 @@ class PieceEncoder:
         """Each text's ids as little-endian unsigned 32-bit integers, or their number."""
         return (self.join(values) for _, values in self.pieces(texts))
 
+    def words(self, parts: list[str]) -> Iterator[tuple[list[str], list]]:
+        """Parts of ``pieces``, with the space before them, cut before all other white space too, and the values."""
+        cut = [[p] if _SEPARATORS.search(p) else _PIECES.findall(p) for p in parts]
+        values = self._values(set().union(*cut))
+        return ((pieces, [values[x] for x in pieces]) for pieces in cut)
+
     def _after_space(self, parts: set[str]) -> dict:
         """Values of words with a space before them, by the words."""
         plain = {p for p in parts if _PLAIN.fullmatch(p)}

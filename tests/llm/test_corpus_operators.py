@@ -183,6 +183,23 @@ def test_token_files_packing_and_counts_keep_every_token(spark, docs, scratch):
         assert len(encoder.tokenizer.encode(TEXTS[30][:end], add_special_tokens=False).ids) == n
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_without_spaces_have_counts_inside(spark, name):
+    draw = random.Random(4)
+    texts = [
+        "\n".join(_words(300, 6)), "".join(chr(draw.randrange(0x4E00, 0x5E00)) for _ in range(900)),
+        "a\tb  c\r\n\n d\x1ce " + "x1-é😀" * 60 + "\nend", " ".join(_words(50, 8)) + "\n\n" + " ".join(_words(50, 9)),
+    ]
+    docs = spark.createDataFrame([(n, t, "", 0) for n, t in enumerate(texts)], SCHEMA)
+    counted = token_counts.with_prefix_counts(docs, tokenizer_file(name))
+    encoder = PieceEncoder(tokenizer_file(name))
+    for r in counted.select("text", "prefix", token_counts.longest_prefix(F.col("prefix"), 100).alias("fits")).collect():
+        exact = [len(encoder.tokenizer.encode(r.text[:end], add_special_tokens=False).ids) for end in r.prefix.ends]
+        assert r.prefix.tokens == exact and r.prefix.ends == sorted({*r.prefix.ends}) and r.prefix.ends[-1] == len(r.text)
+        assert {m.start() for m in re.finditer(r"(?<=\w)(?=\n)", r.text)} <= {*r.prefix.ends}
+        assert 90 <= len(encoder.tokenizer.encode(r.text[: r.fits], add_special_tokens=False).ids) <= 100
+
+
 def test_wavelet_matrix_access_rank_and_select():
     ids = np.random.default_rng(1).integers(0, 40, 3000).astype(np.uint16)
     matrix = wavelet.WaveletMatrix(*wavelet.WaveletMatrix.pack(ids, 6))
