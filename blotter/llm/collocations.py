@@ -15,11 +15,17 @@ exactly. So the many phrases that occur once or twice are never moved as text.
 
 from __future__ import annotations
 
-import string
+import re
+from collections import Counter
+from collections.abc import Iterator
+from itertools import chain, pairwise
+from zlib import crc32
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import in_small_batches
 from blotter.operators.joins import small_side
 from blotter.session import job_folder
 from blotter.sources.tables import read_table
@@ -27,67 +33,60 @@ from blotter.sources.tables import read_table
 MOST_WORDS = 3
 LONG_PIECE = 16  # words; shorter pieces are one chunk
 CUT_ONE_IN = 8  # words at which a long piece is cut
+RANKED_IN = 32  # parts of a language
 
 
-def _with(value: Column, body) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+_ENDS = re.compile(rb"[.,;:!?\n-\r]+")
 
 
-def _chunks(words: Column) -> Column:
-    """A piece's chunks: ``words`` joined by spaces, and how many of them begin phrases (``own``)."""
-
-    def whole(words: Column) -> Column:
-        return F.array(F.struct(F.array_join(words, " ").alias("words"), F.size(words).alias("own")))
-
-    def cut(words: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(words) - 1)
-        starts = F.filter(places, lambda i: (i == 0) | (F.pmod(F.xxhash64(F.get(words, i)), F.lit(CUT_ONE_IN)) == 0))
-
-        def chunk(starts: Column, start: Column, k: Column) -> Column:
-            own = F.coalesce(F.get(starts, k + 1), F.size(words)) - start
-            return F.struct(F.array_join(F.slice(words, start + 1, own + MOST_WORDS - 1), " ").alias("words"), own.alias("own"))
-
-        return _with(starts, lambda starts: F.transform(starts, lambda start, k: chunk(starts, start, k)))
-
-    return F.when(F.size(words) <= LONG_PIECE, whole(words)).otherwise(cut(words))
+def chunks_of(text: bytes) -> Iterator[tuple[bytes, int]]:
+    """The chunks of a text in UTF-8, and how many of their last words belong to the next chunk."""
+    for piece in _ENDS.split(text.lower()):  # of bytes, this lowers A-Z only
+        words = piece.split()
+        if len(words) <= LONG_PIECE:
+            if words:
+                yield b" ".join(words), 0
+            continue
+        starts = [0, *(k for k in range(1, len(words)) if crc32(words[k]) % CUT_ONE_IN == 0), len(words)]
+        for start, end in pairwise(starts):
+            chunk = words[start : end + MOST_WORDS - 1]
+            yield b" ".join(chunk), len(chunk) - (end - start)
 
 
 def chunk_dictionary(docs: DataFrame) -> DataFrame:
     """Distinct chunks of each ``lang`` with the number of times each was met (``times``).
 
-    A-Z are lowered. Null languages count as ``und``; null and empty texts have no chunks.
+    ``own`` is the number of words at which phrases begin that are counted in
+    the chunk. A-Z are lowered. Null languages count as ``und``; null and empty
+    texts have no chunks.
     """
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(text, "[.,;:!?\\n-\\r]+")).alias("piece"))
-    words = pieces.select("lang", F.filter(F.split("piece", "[ \\t]+"), lambda w: w != "").alias("w")).where(F.size("w") > 0)
-    chunks = words.select("lang", F.inline(_chunks(F.col("w"))))
-    return chunks.groupBy("lang", "words", "own").agg(F.count(F.lit(1)).alias("times"))
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, texts in batch.groupby("lang")["text"]:
+                times = Counter(chain.from_iterable(map(chunks_of, texts)))
+                words, shared = zip(*times) if times else ((), ())
+                yield pd.DataFrame({"lang": lang, "words": words, "shared": shared, "times": times.values()})
+
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    met = in_small_batches(texts).mapInPandas(parse, "lang string, words binary, shared int, times long")
+    chunks = met.groupBy("lang", F.col("words").cast("string").alias("words"), "shared").agg(F.sum("times").alias("times"))
+    return chunks.select("lang", "words", (F.size(F.split("words", " ")) - F.col("shared")).alias("own"), "times")
 
 
 def phrase_counts(chunks: DataFrame, least: int) -> DataFrame:
     """Runs of one to three words that occur at least ``least`` times in a language: ``lang``, ``phrase``, ``size`` and ``f``."""
     split = chunks.select("lang", "own", "times", F.split("words", " ").alias("w"))
-    places = F.sequence(F.lit(0), F.col("own") - 1)
-
-    def runs(at: Column, make) -> Column:
-        """One value for each phrase that begins at a place; null where the chunk ends before it does."""
-        words = [F.get(F.col("w"), at + k) for k in range(MOST_WORDS)]
-        return F.array(*(F.when(words[n].isNotNull(), make(words[: n + 1])) for n in range(MOST_WORDS)))
-
-    def key(words: list[Column]) -> Column:
-        return F.xxhash64("lang", *words)
-
-    def spelled(words: list[Column]) -> Column:
-        return F.struct(key(words).alias("key"), F.concat_ws(" ", *words).alias("phrase"), F.lit(len(words)).alias("size"))
-
-    def all_runs(make) -> Column:
-        return F.explode(F.filter(F.flatten(F.transform(places, lambda at: runs(at, make))), lambda x: x.isNotNull()))
+    begun = split.select("lang", "times", "w", F.explode(F.sequence(F.lit(0), F.col("own") - 1)).alias("at"))
+    words = [F.get("w", F.col("at") + k) for k in range(MOST_WORDS)]
+    keys = F.array(*(F.when(words[n].isNotNull(), F.xxhash64("lang", *words[: n + 1])) for n in range(MOST_WORDS)))
+    runs = begun.select("lang", "times", "w", "at", F.posexplode(keys).alias("more", "key")).where(F.col("key").isNotNull())
 
-    often = split.select("times", all_runs(key).alias("key")).groupBy("key").agg(F.sum("times").alias("f")).where(F.col("f") >= least)
-    phrases = split.select("lang", "times", all_runs(spelled).alias("p")).select("lang", "times", "p.*")
-    met = phrases.join(small_side(often.select("key")), "key", "left_semi")
-    return met.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("f")).where(F.col("f") >= least)
+    often = runs.groupBy("key").agg(F.sum("times").alias("f")).where(F.col("f") >= least)
+    met = runs.join(small_side(often.select("key")), "key", "left_semi")
+    size = F.col("more") + 1
+    phrases = met.select("lang", F.array_join(F.slice("w", F.col("at") + 1, size), " ").alias("phrase"), size.alias("size"), "times")
+    return phrases.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("f")).where(F.col("f") >= least)
 
 
 def score(a: Column, l: Column, r: Column) -> Column:
@@ -130,8 +129,11 @@ def collocations(docs: DataFrame, least: int = 10, most: int = 2000, inside: int
         cuts = cuts.join(parts.select("lang", F.col("phrase").alias(side), F.col("f").alias(name)), ["lang", side])
     cuts = cuts.withColumn("score", score(F.col("a"), F.col("l"), F.col("r")))
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.*")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    scored = scored.withColumn("_part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_IN)))
+    for keys in (["lang", "_part"], ["lang"]):  # the best of each part first, so that no task ranks a whole language
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        scored = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    best = scored
     return best.join(F.broadcast(totals), "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 
