@@ -13,7 +13,7 @@ import os
 
 import duckdb
 
-TABLES = ["incidents", "export_lines", "schools", "beat_overrides"]
+TABLES = ["incidents", "incident_arrivals", "export_lines", "schools", "beat_overrides"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
