@@ -55,6 +55,20 @@ def forest_pipeline(features: list[str], max_bins: int, seed: int, trees: int =
     return Pipeline(stages=[assembler, forest])
 
 
+def feature_columns(features: list[tuple[str, int | None]]) -> list[Column]:
+    """Feature columns from (name, number of categories) pairs, None for a number."""
+    return [numeric(name) if n is None else nominal(name, n) for name, n in features]
+
+
+def fit_and_save(examples: DataFrame, features: list[tuple[str, int | None]], max_bins: int, path: str, seed: int = 42, trees: int = 10, depth: int = 5) -> None:
+    """Fit a forest to the ``label`` of all examples and save it; ``PipelineModel.load(path)`` reads it again."""
+    table = examples.select(F.col("label").cast("double").alias("label"), *feature_columns(features)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        forest_pipeline([name for name, _ in features], max_bins, seed, trees, depth).fit(table).write().save(path)
+    finally:
+        table.unpersist()
+
+
 def fit_and_score(
     examples: DataFrame,
     keys: list[str],
@@ -77,7 +91,7 @@ def fit_and_score(
     """
     spark = examples.sparkSession
     names = [name for name, _ in features]
-    columns = [numeric(name) if n is None else nominal(name, n) for name, n in features]
+    columns = feature_columns(features)
     table = examples.select(*keys, F.col("label").cast("double").alias("label"), *columns, "is_train")
     table = table.persist(StorageLevel.MEMORY_AND_DISK)
     try:

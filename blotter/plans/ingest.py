@@ -10,8 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.operators.joins import small_side
 from blotter.sources import extracts, tables
+from blotter.sources.run_log import RunLog
 
 
 def incidents_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,35 @@ def ingest(lines: DataFrame, target: str, overwrite: bool = False) -> DataFrame:
     return lines.sparkSession.read.parquet(os.path.join(target, "line_counts"))
 
 
+def extract_files(spark: SparkSession, root: str) -> RunLog:
+    """The extract files that ``ingest_new_files`` has finished under ``root``, with their line counts."""
+    return RunLog(spark, root, "n_read long, n_kept long, n_rejected long")
+
+
+def ingest_new_files(lines: DataFrame, root: str) -> DataFrame:
+    """Ingest the extract files in ``lines`` that aren't on record yet, and return the record.
+
+    Typed records, quarantined lines and line counts go to a new folder. Its
+    files count as ingested once the record names them, all at the same
+    moment. A run stopped before that leaves nothing that is read later, so
+    the next one takes the same files again and no row comes twice. Read the
+    tables with ``extract_files(spark, root).read("incidents", schema)``.
+    """
+    log = extract_files(lines.sparkSession, root)
+    folder = log.new_folder()
+    new = lines.join(small_side(log.finished().select(F.col("name").alias("file_name"))), "file_name", "left_anti")
+    classified = extracts.classify_lines(new).persist()
+    try:
+        extracts.typed_records(classified).write.parquet(os.path.join(folder, "incidents"))
+        extracts.rejected_lines(classified).write.parquet(os.path.join(folder, "quarantine"))
+        extracts.line_counts(classified).write.parquet(os.path.join(folder, "line_counts"))
+    finally:
+        classified.unpersist()
+    counts = lines.sparkSession.read.parquet(os.path.join(folder, "line_counts"))
+    log.finish(counts.withColumnRenamed("file_name", "name").withColumn("folder", F.lit(folder)))
+    return log.finished()
+
+
 INCIDENTS_REJECTS_SQL = """
 WITH h AS (SELECT file_name, regexp_replace(line, '\\r$', '') AS header FROM export_lines WHERE line_no = 1),
 t AS (SELECT e.file_name, e.line_no, e.line, regexp_replace(e.line, '\\r$', '') AS text, h.header

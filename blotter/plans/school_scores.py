@@ -28,9 +28,9 @@ def score_correlations(incidents: DataFrame, schools: DataFrame) -> DataFrame:
     means = scores.groupBy("metric", "district").agg(F.avg(F.col("text").try_cast("decimal(30,10)")).alias("score"))
     both = small_side(means).join(incidents, "district")
     varied = (F.min("score") < F.max("score")) & (F.min("n") < F.max("n"))
-    found = both.groupBy("metric").agg(
-        F.count(F.lit(1)).alias("n_districts"), F.when(varied, F.corr(F.col("score").cast("double"), F.col("n").cast("double"))).alias("r")
-    )
+    score, n = F.col("score").cast("double"), F.col("n").cast("double")
+    r = F.when(varied, F.covar_pop(score, n) / (F.stddev_pop(score) * F.stddev_pop(n)))  # corr() fails on constants
+    found = both.groupBy("metric").agg(F.count(F.lit(1)).alias("n_districts"), r.alias("r"))
     metrics = spark.range(1).select(F.explode(F.array(*map(F.lit, SCORES))).alias("metric"))
     return metrics.join(F.broadcast(found), "metric", "left").select("metric", F.coalesce("n_districts", F.lit(0)).alias("n_districts"), "r")
 

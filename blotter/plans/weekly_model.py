@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.forest import fit_and_score, hash_split
+from blotter.functions.calendar import iso_week, iso_year
+from blotter.operators.forest import fit_and_save, fit_and_score, hash_split
 from blotter.operators.joins import small_side
 from blotter.operators.panels import before_cutoff
 from blotter.plans.beat_panels import _WEEKLY_COUNTS_CTE, weekly_beat_panel_of
@@ -138,3 +140,33 @@ def weekly_count_model_week_beat(spark: SparkSession, data_dir: str) -> DataFram
     metrics, _, _ = _train(spark, data_dir, "weekly-model-week-beat", with_schools=False)
     return metrics
 
+
+def train_forecaster(spark: SparkSession, data_dir: str, out_dir: str, cutoff: str = CUTOFF, seed: int = SEED) -> None:
+    """Train on every example before ``cutoff`` and save what a forecast needs.
+
+    ``out_dir/model`` is the fitted forest, ``out_dir/beats`` each beat's index
+    and school count, as the forest knows them.
+    """
+    examples, index = _examples(spark, data_dir, seed, work_dir=out_dir, cutoff=cutoff)
+    examples.select("beat", "beat_index", "n_schools").distinct().write.parquet(os.path.join(out_dir, "beats"))
+    n_beats = max(index.count(), 1)
+    features = [("week_index", WEEKS), ("beat_index", n_beats), ("n_schools", None)]
+    fit_and_save(examples, features, max(n_beats, WEEKS), os.path.join(out_dir, "model"), seed)
+
+
+def forecast_weeks(spark: SparkSession, model_dir: str, first_monday: str, weeks: int = 4) -> DataFrame:
+    """Expected incidents of each known beat in the weeks from ``first_monday`` on, by a saved forecaster."""
+    beats = spark.read.parquet(os.path.join(model_dir, "beats"))
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))
+    grid = beats.select("*", ahead.alias("_w")).withColumn("week_start", F.date_add(F.lit(first_monday).cast("date"), F.col("_w") * 7))
+    grid = grid.withColumns({"iso_year": iso_year("week_start").cast("int"), "week": iso_week("week_start")})
+    grid = grid.withColumn("week_index", F.col("week") - 1)
+    scored = PipelineModel.load(os.path.join(model_dir, "model")).transform(grid)
+    return scored.select("beat", "week_start", "iso_year", "week", "prediction")
+
+
+def upcoming_weeks_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident counts of the four weeks after the known data, for each beat whose district has schools."""
+    out_dir = job_folder(spark, "weekly-forecaster")
+    train_forecaster(spark, data_dir, out_dir)
+    return forecast_weeks(spark, out_dir, CUTOFF)

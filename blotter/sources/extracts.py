@@ -7,9 +7,7 @@ with balanced quotes, is not empty and is not its file's header line. Every
 other line is rejected with a reason, never repaired or joined to the next.
 
 Validation and splitting are regular expressions evaluated in the JVM, so
-parsing stays inside whole-stage code generation. The patterns avoid nested
-repetition over single characters, so long free-text fields cannot drive
-the regex engine into deep recursion.
+parsing stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -22,8 +20,9 @@ from blotter.operators.joins import small_side
 from blotter.sources.tables import INCIDENT_COLUMNS
 
 # One CSV field: unquoted text and quoted sections ("..." with "" inside)
-# in any mix, never an unbalanced quote.
-FIELD_PATTERN = r'[^,"]*(?:"[^"]*"[^,"]*)*'
+# in any mix, never an unbalanced quote. Possessive repeats (*+) never go back,
+# so that a field with very many quotes takes no stack.
+FIELD_PATTERN = r'[^,"]*+(?:"[^"]*+"[^,"]*+)*+'
 N_FIELDS = len(INCIDENT_COLUMNS)
 RECORD_PATTERN = rf"^{FIELD_PATTERN}(?:,{FIELD_PATTERN}){{{N_FIELDS - 1}}}\z"
 FIELD_SPLIT_PATTERN = rf",({FIELD_PATTERN})"
@@ -74,18 +73,33 @@ def record_fields(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_SPLIT_PATTERN), F.lit(1)), unquote)
 
 
-def typed_records(classified: DataFrame) -> DataFrame:
-    """Incident records of the classified lines, typed, with their source line."""
+def raw_records(classified: DataFrame) -> DataFrame:
+    """The 22 field texts of each incident record of the classified lines, empty ones null, with their source line."""
     records = classified.where(F.col("kind") == "record").select(
         "file_name", "line_no", record_fields(F.col("_text")).alias("_f")
     )
-    raw = records.select(
+    return records.select(
         "file_name", "line_no", *[blank_to_null(F.col("_f")[i]).alias(c) for i, c in enumerate(INCIDENT_COLUMNS)]
     )
+
+
+def _id(c: str = "id") -> Column:
+    return F.when(F.col(c).rlike(r"^[0-9]+\z"), F.col(c).try_cast("bigint"))
+
+
+def incident_rows(classified: DataFrame) -> DataFrame:
+    """The records as rows of the incident table: text as exported, id and coordinates typed."""
+    typed = {"id": _id(), **{c: F.col(c).try_cast("double") for c in ("latitude", "longitude")}}
+    return raw_records(classified).select(*[typed.get(c, F.col(c)).alias(c) for c in INCIDENT_COLUMNS])
+
+
+def typed_records(classified: DataFrame) -> DataFrame:
+    """Incident records of the classified lines, typed, with their source line."""
+    raw = raw_records(classified)
     return raw.select(
         "file_name",
         "line_no",
-        F.when(F.col("id").rlike(r"^[0-9]+\z"), F.col("id").try_cast("bigint")).alias("id"),
+        _id().alias("id"),
         "case_number",
         "date",
         incident_time("date").alias("ts"),

@@ -39,6 +39,8 @@ SCHOOL_COLUMNS = [
     *[f"metric_{i:02}" for i in range(9, 77)], "police_district", "ward", "community_area_number",
 ]
 
+BEAT_OVERRIDES_SCHEMA = "beat string, district int"
+
 EXPORT_LINES_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 
 
@@ -101,4 +103,4 @@ def read_schools_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_beat_overrides_csv(spark: SparkSession, path: str) -> DataFrame:
     """The manual beat fix-up list: headerless ``beat,district`` lines."""
-    return spark.read.options(header="false", quote='"', escape='"').schema("beat string, district int").csv(path)
+    return spark.read.options(header="false", quote='"', escape='"').schema(BEAT_OVERRIDES_SCHEMA).csv(path)
