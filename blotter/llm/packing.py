@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import in_small_batches
-from blotter.llm.encoding import piece_encoder, tokenizer_file
+from blotter.llm.encoding import tokenizer_file
+from blotter.llm.token_ids import text_encoder
 from blotter.session import job_folder
 from blotter.sources.tables import read_table
 
@@ -32,12 +33,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = piece_encoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         end = np.uint32(end_id).tobytes()
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
-                ids += end
+                ids = ids.tobytes() + end
                 total = len(ids) // 4
                 first = total % size or min(size, total)
                 cuts = [0, *range(first, total + 1, size)]
@@ -100,13 +101,31 @@ def pack(pieces: DataFrame, size: int = 2048, per_group: int = 100_000) -> DataF
     return pieces.repartition(groups, *keys).sortWithinPartitions(F.desc("length"), *keys).mapInPandas(place, schema)
 
 
-def packed_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
-    """Tokenize, cut and pack ``docs``; ids appear as their checksum ``ids_crc32``."""
+def packed_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, size: int = 2048, keep_ids: bool = False) -> DataFrame:
+    """Tokenize, cut and pack ``docs``; ids appear as their checksum ``ids_crc32``.
+
+    With ``keep_ids``, column ``ids`` holds them too, ready for training: each
+    as a little-endian unsigned integer of 2 bytes if all ids of the tokenizer
+    fit in, else of 4. ``octet_length(ids) / length`` tells which.
+    """
     folder = job_folder(spark, "packing")
-    token_pieces(docs, tokenizer, size).withColumn("ids_crc32", F.crc32("ids")).drop("ids").write.parquet(folder)
+    pieces = token_pieces(docs, tokenizer, size).withColumn("ids_crc32", F.crc32("ids"))
+    (narrow_ids(pieces, tokenizer) if keep_ids else pieces.drop("ids")).write.option("compression", "zstd").parquet(folder)
     return pack(spark.read.parquet(folder), size)
 
 
+def narrow_ids(pieces: DataFrame, tokenizer: str) -> DataFrame:
+    """The pieces with their ids in 2 bytes each, where the tokenizer has few enough."""
+
+    @F.pandas_udf("binary")
+    def narrow(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        wide = text_encoder(tokenizer).tokenizer.get_vocab_size(with_added_tokens=True) > 1 << 16
+        for batch in batches:
+            yield batch if wide else batch.map(lambda ids: np.frombuffer(ids, "<u4").astype("<u2").tobytes())
+
+    return pieces.withColumn("ids", narrow("ids"))
+
+
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into as few sequences of 2048 tokens as possible."""
     return packed_documents(spark, read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))

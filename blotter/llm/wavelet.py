@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import in_small_batches
-from blotter.llm.encoding import piece_encoder, tokenizer_file
+from blotter.llm.encoding import tokenizer_file
+from blotter.llm.token_ids import text_encoder
 from blotter.session import job_folder
 from blotter.sources.tables import read_table
 
@@ -123,9 +124,8 @@ def write_shards(
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        encoder, part, shard = piece_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, shard = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
         bits = max(1, (encoder.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
-        end = np.uint32(end_id).tobytes()
         keep = np.uint16 if bits <= 16 else np.uint32
         held: list[np.ndarray] = []
         doc_ids: list[int] = []
@@ -139,7 +139,7 @@ def write_shards(
         size = 0
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].tolist(), encoder.encode(batch["text"].tolist())):
-                held.append(np.frombuffer(ids + end, "<u4").astype(keep))
+                held.append(np.append(ids, np.uint32(end_id)).astype(keep))
                 doc_ids.append(doc_id)
                 size += len(held[-1])
                 if size >= shard_tokens:

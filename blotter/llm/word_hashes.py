@@ -35,7 +35,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 _powers = np.ones((2, 1), np.uint64)
 
 
-def _powers_to(n: int) -> np.ndarray:
+def byte_powers(n: int) -> np.ndarray:
     """Powers of the base and of its inverse."""
     global _powers
     if _powers.shape[1] < n:
@@ -72,7 +72,7 @@ class Words:
         if characters and len(cuts := unspaced_edges(joined)):
             cuts = cuts[inside[cuts - 1] & inside[cuts]]
             self.starts, self.ends = (np.sort(np.concatenate([places, cuts])) for places in (self.starts, self.ends))
-        up, down = _powers_to(len(joined) + 1)
+        up, down = byte_powers(len(joined) + 1)
         sums = np.zeros(len(joined) + 1, np.uint64)
         np.cumsum(_WEIGHTS[joined] * up[: len(joined)], out=sums[1:])
         self._sums, self._down = sums, down

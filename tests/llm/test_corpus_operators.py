@@ -14,6 +14,7 @@ from blotter.llm import (
     decontamination, fingerprints, near_copies, packing, personal_data, shards, token_counts, toxicity, warc, wavelet,
 )
 from blotter.llm.encoding import PieceEncoder, tokenizer_file
+from blotter.llm.token_ids import TextEncoder
 
 SCHEMA = "doc_id long, text string, lang string, first_id long"
 DRAW = random.Random(5)
@@ -152,9 +153,13 @@ def test_labelers_that_agree_are_trusted():
 def test_pieces_encode_like_the_tokenizer(name):
     draw = random.Random(2)
     texts = TEXTS + ["".join(draw.choice("ab É.,'1 \n\t\x1c ß😀") for _ in range(30)) for _ in range(500)]
+    texts += ["".join(draw.choice(["a", "B", "é", " ", " ", "  ", "\xa0", "\u2003", "\u3000", "£", "中", "\n", "'s", "\x85", "\x1f"]) for _ in range(12)) for _ in range(3000)]
     encoder = PieceEncoder(tokenizer_file(name), limit=50)
     want = [np.array(e.ids, "<u4").tobytes() for e in encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
-    assert list(encoder.encode(texts)) == want
+    assert list(encoder.encode(texts[: len(TEXTS) + 500])) == want[: len(TEXTS) + 500]
+    for fast in (TextEncoder(tokenizer_file(name)), TextEncoder(tokenizer_file(name), slots=64, most=20_000)):
+        for _ in range(2):
+            assert [ids.astype("<u4").tobytes() for ids in fast.encode(texts)] == want
 
 
 def test_token_files_packing_and_counts_keep_every_token(spark, docs, scratch):
@@ -168,7 +173,9 @@ def test_token_files_packing_and_counts_keep_every_token(spark, docs, scratch):
     starts = np.cumsum([0, *map(len, ids)])
     assert found == {n: (starts[n], len(x), zlib.crc32(x)) for n, x in enumerate(ids)}
 
-    pieces = packing.packed_documents(spark, unique, path, size=256).collect()
+    pieces = packing.packed_documents(spark, unique, path, size=256, keep_ids=True).collect()
+    assert all((np.frombuffer(r.ids, "<u2") == ids[r.doc_id][r.start : r.start + r.length]).all() for r in pieces)
+    assert [len(x) for x in TextEncoder(path).encode([None, "", ""])] == [0, 0, 0]
     assert sum(r.length for r in pieces) == starts[-1] and max(r.length for r in pieces) <= 256
     assert all(zlib.crc32(ids[r.doc_id][r.start : r.start + r.length]) == r.ids_crc32 for r in pieces)
     places = {}
