@@ -36,8 +36,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing.packed_documents(spark, docs, tokenizer_file("byte_bpe_50k.json"))
+    """Every piece of every document with its token ids and its place in sequences of 2048 tokens."""
+    return packing.packed_documents(spark, docs, tokenizer_file("byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [
