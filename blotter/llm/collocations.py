@@ -108,7 +108,7 @@ def collocations(docs: DataFrame, least: int = 10, most: int = 2000, inside: int
     folder = job_folder(docs.sparkSession, "collocations")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return docs.sparkSession.read.parquet(f"{folder}/{name}")
 
     chunks = stored(chunk_dictionary(docs), "chunks")
