@@ -11,6 +11,13 @@ from blotter.session import job_folder
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written once under the shared checkpoint folder and read back, so that later steps don't work them out again."""
+    path = job_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def small_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Prepare a lookup side whose size is measured before it is broadcast.
 
@@ -18,15 +25,13 @@ def small_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame
     from there. Up to ``max_bytes`` of rows it is hinted for broadcast, so the
     large side is not shuffled; beyond that the join stays a shuffle join.
     """
-    path = job_folder(df.sparkSession, "lookup")
-    df.write.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    side = stored(df, "lookup")
     width = sum(
         (F.coalesce(F.octet_length(c), F.lit(0)) if kind in ("string", "binary") else F.lit(0)) + 16
         for c, kind in df.dtypes
     )
-    size = stored.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+    size = side.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(side) if size <= max_bytes else side
 
 
 def with_one_row(df: DataFrame, row: DataFrame) -> DataFrame:

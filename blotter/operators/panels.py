@@ -7,9 +7,8 @@ whatever the number of incidents.
 
 Grids are made without cross joins: each entity expands its own calendar
 with ``sequence`` over an integer period ordinal, and the grid is narrowed to
-the observed periods by an equi-join. The observed-period side has at most
-one row per ordinal of the span; it is broadcast only after its size is
-checked.
+the observed periods by an equi-join. The counts are written once and the
+grid is made from them, so incident versions are merged once for each panel.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import iso_week, iso_year
-from blotter.operators.joins import small_side, with_one_row
+from blotter.operators.joins import stored, with_one_row
+
 
 def count_by(df: DataFrame, *keys: str, name: str = "n") -> DataFrame:
     """Rows per key combination (partial aggregation before the shuffle)."""
@@ -45,7 +45,7 @@ def zero_fill(
     Without ``observed_only`` every ordinal in the span becomes a period and
     ``decode`` rebuilds the period columns from ``_ord``.
     """
-    keyed = counts.withColumn("_ord", ordinal)
+    keyed = stored(counts.withColumn("_ord", ordinal), "counts")
     entities = keyed.select(entity).distinct()
     if span is None:
         bounds = keyed.agg(F.min("_ord").alias("_lo"), F.max("_ord").alias("_hi"))
@@ -55,8 +55,7 @@ def zero_fill(
         seq = F.sequence(F.lit(span[0]), F.lit(span[1]))
     grid = entities.select(entity, F.explode(seq).alias("_ord"))
     if observed_only:
-        observed = small_side(keyed.select("_ord", *periods).distinct())
-        grid = grid.join(observed, "_ord")
+        grid = grid.join(keyed.select("_ord", *periods).distinct(), "_ord")
     else:
         grid = grid.select(entity, "_ord", *(decode or [F.col("_ord").alias(periods[0])]))
     filled = grid.join(keyed.select(entity, "_ord", *values), [entity, "_ord"], "left")

@@ -178,3 +178,24 @@ def quality_report(raw: DataFrame) -> DataFrame:
         F.sum("no_coordinates").cast("bigint").alias("n_no_coordinates"),
         F.sum("odd_arrest").cast("bigint").alias("n_odd_arrest"),
     )
+
+
+def table_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per id on which two current-incident tables differ.
+
+    ``change`` is 'added', 'removed' or 'changed'; ``changed_columns`` names a
+    changed row's differing columns in table order. Null and empty text are
+    equal, and so are two numbers that are both NaN.
+    """
+    columns = [c for c in old.columns if c != "id"]
+    texts = {f.name for f in old.schema.fields if isinstance(f.dataType, StringType)}
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        values = [F.coalesce(F.col(c), F.lit("")).alias(c) if c in texts else F.col(c) for c in columns]
+        return table.select("id", F.struct(*values).alias(name))
+
+    both = side(old, "_old").join(side(new, "_new"), "id", "full")
+    differ = F.array(*(F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in columns))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    found = both.select("id", change.alias("change"), F.when(change == "changed", F.array_compact(differ)).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+    return found.where((F.col("change") != "changed") | (F.size("changed_columns") > 0))

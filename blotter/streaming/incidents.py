@@ -5,7 +5,8 @@ One Structured Streaming query reads incident records and, per micro-batch
 
 1. reduce the batch to its best version per id (one partial aggregate);
 2. look up each of those ids' stored current version in the change log
-   (a semi-join on id against earlier batches only);
+   (a semi-join on id against earlier batches only, reading just the parts of
+   the log that the batch's ids fall in);
 3. keep the batch versions that beat the stored ones (later ``updated_on``,
    ties to the greater row), append them to the change log, and emit signed
    deltas: +1 for the new version, -1 for the one it replaces;
@@ -29,6 +30,7 @@ from pyspark.sql.types import StructType
 
 from blotter.functions.calendar import hour_start, iso_week, iso_year, weekday_monday0
 from blotter.functions.parsing import exact_flag, incident_time, year_number
+from blotter.operators.incident_table import id_part
 from blotter.operators.versions import version_order_key
 from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.streaming.files import path_exists, stream_parquet
@@ -71,6 +73,17 @@ def _deltas_views(deltas: DataFrame) -> dict[str, DataFrame]:
     return {"arrest_profile": profile, "weekly_beat_counts": weekly, "block_counts": blocks, "block_hours": hours}
 
 
+def change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every version kept so far: ``id``, ``_v``, and the ``batch`` and ``part`` that its file lies in.
+
+    With its schema given, a log left empty by a failed first write reads as empty.
+    """
+    incidents = spark.createDataFrame([], INCIDENT_SCHEMA)
+    version = incidents.select(version_order_key(incidents)[0].alias("_v")).schema["_v"].dataType
+    kept = StructType().add("id", "long").add("_v", version).add("batch", "integer").add("part", "integer")
+    return spark.read.schema(kept).parquet(os.path.join(root, "changelog"))
+
+
 class IncidentMerge:
     """The per-batch merge of a stream of incident records into ``root``."""
 
@@ -83,12 +96,10 @@ class IncidentMerge:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         order, _ = version_order_key(batch.select(*INCIDENT_COLUMNS))
-        best = batch.groupBy("id").agg(F.max(order).alias("_new"))
-        log_path = self.path("changelog")
-        if path_exists(spark, log_path):
-            # With its schema given, a log left empty by a failed first write reads as empty.
-            kept = StructType().add("id", "long").add("_v", best.schema["_new"].dataType).add("batch", "integer")
-            earlier = spark.read.schema(kept).parquet(log_path).where(F.col("batch") < batch_id)
+        best = batch.groupBy("id").agg(F.max(order).alias("_new")).persist()
+        if path_exists(spark, self.path("changelog")):
+            parts = [r.part for r in best.select(id_part().alias("part")).distinct().collect()]  # at most PARTS
+            earlier = change_log(spark, self.root).where((F.col("batch") < batch_id) & F.col("part").isin(parts))
             stored = (
                 earlier.join(best.select("id"), "id", "left_semi").groupBy("id").agg(F.max("_v").alias("_old"))
             )
@@ -97,9 +108,8 @@ class IncidentMerge:
             merged = best.withColumn("_old", F.lit(None).cast(best.schema["_new"].dataType))
         winners = merged.where(F.col("_old").isNull() | (F.col("_new") > F.col("_old"))).persist()
         try:
-            winners.select("id", F.col("_new").alias("_v")).write.mode("overwrite").parquet(
-                self.path("changelog", f"batch={batch_id}")
-            )
+            changes = winners.select("id", F.col("_new").alias("_v"), id_part().alias("part")).repartitionByRange("id")
+            changes.write.mode("overwrite").partitionBy("part").parquet(self.path("changelog", f"batch={batch_id}"))
             added = winners.select(F.lit(1).alias("sign"), *_version_columns("_new"))
             removed = winners.where(F.col("_old").isNotNull()).select(
                 F.lit(-1).alias("sign"), *_version_columns("_old")
@@ -109,6 +119,7 @@ class IncidentMerge:
                 partial.write.mode("overwrite").parquet(self.path("views", name, f"batch={batch_id}"))
         finally:
             winners.unpersist()
+            best.unpersist()
 
 
 def run_incident_stream(
@@ -132,8 +143,7 @@ def run_incident_stream(
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     """The current version of every id seen by the stream."""
-    log = spark.read.parquet(os.path.join(root, "changelog"))
-    latest = log.groupBy("id").agg(F.max("_v").alias("_v"))
+    latest = change_log(spark, root).groupBy("id").agg(F.max("_v").alias("_v"))
     return latest.select(*_version_columns("_v"))
 
 

@@ -6,7 +6,8 @@ import math
 from pyspark.sql import functions as F
 
 from blotter.operators.nearby import earlier_neighbours
-from blotter.plans import arrest_model, reporting_delay, school_scores, weekly_model
+from blotter.operators.versions import table_differences
+from blotter.plans import arrest_model, command, patterns, reporting_delay, school_scores, weekly_model
 from blotter.sources import schools
 from blotter.sources.tables import BEAT_OVERRIDES_SCHEMA, INCIDENT_COLUMNS, INCIDENT_SCHEMA, SCHOOL_COLUMNS
 
@@ -107,3 +108,29 @@ def test_forecast_covers_four_weeks_of_each_beat_and_ignores_later_incidents(spa
     assert set(found[0]) == {(beat, *week) for beat in ("0111", "0222") for week in weeks}
     assert found[0].keys() == found[1].keys() and all(math.isclose(found[0][k], found[1][k]) for k in found[0])
     assert all(found[0]["0111", *week] > found[0]["0222", *week] for week in weeks)
+
+
+def test_table_differences_name_the_changed_columns(spark):
+    nan = float("nan")
+    old = _incidents(spark, [{"id": 1, "block": "A"}, {"id": 2, "ward": ""}, {"id": 3, "latitude": nan}, {"id": 4, "beat": "0111", "latitude": 1.0}, {"id": 5}])
+    new = _incidents(spark, [{"id": 1, "block": "a "}, {"id": 2, "ward": None}, {"id": 3, "latitude": nan}, {"id": 4, "beat": "0112", "latitude": None}, {"id": 6}])
+    found = {r.id: (r.change, r.changed_columns) for r in table_differences(old, new).collect()}
+    assert found == {1: ("changed", ["block"]), 4: ("changed", ["beat", "latitude"]), 5: ("removed", []), 6: ("added", [])}
+    swapped = {r.id: r.change for r in table_differences(new, old).collect()}
+    assert swapped == {1: "changed", 4: "changed", 5: "added", 6: "removed"}
+
+
+def test_hot_areas_by_hand(spark):
+    cells = spark.createDataFrame([(0, 0, 6), (1, 1, 2), (5, 5, 1), (9, 9, 3)], "cell_x long, cell_y long, n long")
+    found = {r.cell_x: r for r in patterns.hot_areas_of(cells).collect()}
+    assert [(found[x].n_cells, found[x].n_around) for x in (0, 1, 5, 9)] == [(2, 8), (2, 8), (1, 1), (1, 3)]
+    sd = math.sqrt((9 + 1 + 4 + 0) / 4)  # the mean is 3
+    assert math.isclose(found[0].z, (8 - 2 * 3) / (sd * math.sqrt((4 * 2 - 4) / 3))) and found[9].z == 0
+    assert {r.z for r in patterns.hot_areas_of(cells.withColumn("n", F.lit(2))).collect()} == {None}
+
+
+def test_report_compares_the_same_dates_of_the_year_before():
+    periods = command.report_periods("2016-03-01")
+    assert periods["week"] == (datetime.date(2016, 2, 23), datetime.date(2016, 3, 1))
+    assert periods["ytd_before"] == (datetime.date(2015, 1, 1), datetime.date(2015, 3, 1))
+    assert command.report_periods("2016-03-07")["week_before"][0] == datetime.date(2015, 3, 1)
