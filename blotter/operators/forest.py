@@ -69,6 +69,47 @@ def fit_and_save(examples: DataFrame, features: list[tuple[str, int | None]], ma
         table.unpersist()
 
 
+def backtest(
+    examples: DataFrame,
+    features: list[tuple[str, int | None]],
+    max_bins: int,
+    settings: list[tuple[int, int]],
+    baseline_by: str,
+    seed: int = 42,
+) -> list[tuple[int, int, int, int, int, float, float]]:
+    """Forecast errors of forests with each (trees, depth) of ``settings`` in successive tests.
+
+    ``examples`` holds ``label``, the features, ``baseline_by`` and ``test``: the
+    number of the test that forecasts the row, 1 for the latest, or null for rows
+    older than all tests. A test's forests learn from older rows only. Returns
+    (trees, depth, test, n_train, n_test, baseline_mse, mse) for each forest; the
+    baseline predicts the mean training label of the row's ``baseline_by`` group,
+    or of all rows for a group without any. Tests without rows to learn from or to
+    forecast are left out.
+    """
+    names = [name for name, _ in features]
+    by = F.col(baseline_by).alias("_by")
+    table = examples.select(F.col("label").cast("double").alias("label"), *feature_columns(features), "test", by)
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    errors = []
+    try:
+        for (test,) in table.select("test").where("test IS NOT NULL").distinct().orderBy("test").collect():
+            train, held = table.where(F.col("test").isNull() | (F.col("test") > test)), table.where(F.col("test") == test)
+            n_train, mean = train.agg(F.count("*"), F.avg("label")).first()
+            if not n_train:
+                continue
+            means = small_side(train.groupBy("_by").agg(F.avg("label").alias("_mean")))
+            squared = F.pow(F.col("label") - F.coalesce("_mean", F.lit(mean)), 2)
+            n_test, baseline = held.join(means, "_by", "left").agg(F.count("*"), F.avg(squared)).first()
+            for trees, depth in settings:
+                forest = forest_pipeline(names, max_bins, seed, trees, depth).fit(train)
+                mse = forest.transform(held).agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
+                errors.append((trees, depth, test, n_train, n_test, baseline, mse))
+    finally:
+        table.unpersist()
+    return errors
+
+
 def fit_and_score(
     examples: DataFrame,
     keys: list[str],

@@ -12,13 +12,14 @@ the shared checkpoint root.
 from __future__ import annotations
 
 import os
+from statistics import fmean
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import iso_week, iso_year
-from blotter.operators.forest import fit_and_save, fit_and_score, hash_split
+from blotter.operators.forest import backtest, fit_and_save, fit_and_score, hash_split
 from blotter.operators.joins import small_side
 from blotter.operators.panels import before_cutoff
 from blotter.plans.beat_panels import _WEEKLY_COUNTS_CTE, weekly_beat_panel_of
@@ -30,6 +31,9 @@ from blotter.sources import tables
 WEEKS = 53
 SEED = 42
 FORECAST_WEEKS = 26
+#: Numbers of trees and depths that tuning tries, in order of preference.
+SETTINGS = [(10, 5), (10, 10), (30, 5), (30, 10)]
+TESTS = 3
 
 
 def _examples(
@@ -141,6 +145,17 @@ def weekly_count_model_week_beat(spark: SparkSession, data_dir: str) -> DataFram
     return metrics
 
 
+def _save_forecaster(examples: DataFrame, index: DataFrame, out_dir: str, seed: int, trees: int = 10, depth: int = 5) -> None:
+    examples.select("beat", "beat_index", "n_schools").distinct().write.parquet(os.path.join(out_dir, "beats"))
+    features, max_bins = _forecast_features(index)
+    fit_and_save(examples, features, max_bins, os.path.join(out_dir, "model"), seed, trees, depth)
+
+
+def _forecast_features(index: DataFrame) -> tuple[list[tuple[str, int | None]], int]:
+    n_beats = max(index.count(), 1)
+    return [("week_index", WEEKS), ("beat_index", n_beats), ("n_schools", None)], max(n_beats, WEEKS)
+
+
 def train_forecaster(spark: SparkSession, data_dir: str, out_dir: str, cutoff: str = CUTOFF, seed: int = SEED) -> None:
     """Train on every example before ``cutoff`` and save what a forecast needs.
 
@@ -148,10 +163,35 @@ def train_forecaster(spark: SparkSession, data_dir: str, out_dir: str, cutoff: s
     and school count, as the forest knows them.
     """
     examples, index = _examples(spark, data_dir, seed, work_dir=out_dir, cutoff=cutoff)
-    examples.select("beat", "beat_index", "n_schools").distinct().write.parquet(os.path.join(out_dir, "beats"))
-    n_beats = max(index.count(), 1)
-    features = [("week_index", WEEKS), ("beat_index", n_beats), ("n_schools", None)]
-    fit_and_save(examples, features, max(n_beats, WEEKS), os.path.join(out_dir, "model"), seed)
+    _save_forecaster(examples, index, out_dir, seed)
+
+
+def tune_forecaster(spark: SparkSession, data_dir: str, out_dir: str, cutoff: str = CUTOFF, seed: int = SEED) -> DataFrame:
+    """Try ``SETTINGS`` on the last ``TESTS`` half-years and save a forecaster with the best.
+
+    Each test forecasts 26 observed weeks from all weeks before them. The settings
+    with the lowest mean error win, the first of ``SETTINGS`` among equals; with
+    them a forest learns from all examples and is saved as ``train_forecaster``
+    does. Returns the errors of every forest; ``chosen`` marks the winner's.
+    """
+    examples, index = _examples(spark, data_dir, seed, work_dir=out_dir, cutoff=cutoff)
+    examples.write.parquet(os.path.join(out_dir, "examples"))
+    examples = spark.read.parquet(os.path.join(out_dir, "examples"))
+    age = F.row_number().over(Window.orderBy(F.desc("iso_year"), F.desc("week")))
+    weeks = examples.select("iso_year", "week").distinct().withColumn("test", F.ceil(age / FORECAST_WEEKS).cast("int"))
+    tested = examples.join(small_side(weeks.where(F.col("test") <= TESTS)), ["iso_year", "week"], "left")
+    features, max_bins = _forecast_features(index)
+    errors = backtest(tested, features, max_bins, SETTINGS, "beat", seed)
+    mean_errors = {s: fmean(row[-1] for row in errors if row[:2] == s) for s in SETTINGS} if errors else {SETTINGS[0]: 0.0}
+    best = min(mean_errors, key=mean_errors.get)
+    _save_forecaster(examples, index, out_dir, seed, *best)
+    schema = "trees int, depth int, test int, n_train long, n_test long, baseline_mse double, mse double, chosen boolean"
+    return spark.createDataFrame([(*row, row[:2] == best) for row in errors], schema)
+
+
+def weekly_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast errors of the forest settings tried on the last three half-years."""
+    return tune_forecaster(spark, data_dir, job_folder(spark, "weekly-tuning"))
 
 
 def forecast_weeks(spark: SparkSession, model_dir: str, first_monday: str, weeks: int = 4) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from blotter.operators.forest import hash_split
+from blotter.operators.forest import backtest, hash_split
 from blotter.plans import weekly_model
 
 
@@ -44,3 +44,35 @@ def test_model_predictions_and_metrics(spark, sf0001):
 def test_forecast_tests_on_latest_weeks(spark, sf0001):
     m = weekly_model.weekly_count_forecast(spark, sf0001).first()
     assert m.n_test > 0 and m.n_train > 0 and math.isfinite(m.mse) and math.isfinite(m.baseline_mse)
+
+
+def test_backtest_learns_from_older_rows_only(spark):
+    # Made up: group 0 has 1 incident and group 1 has 5, but the latest test's rows jump to 100.
+    rows = [(g, t, {1: 100.0}.get(t, 1.0 + 4 * g)) for g in (0, 1) for t in (None, None, 2, 1) for _ in range(20)]
+    rows += [(2, 2, 3.0)]  # a group that no older row knows: the overall mean is expected
+    examples = spark.createDataFrame(rows, "g int, test int, label double")
+    errors = {r[:3]: r[3:] for r in backtest(examples, [("g", 3)], 3, [(1, 2), (3, 2)], "g")}
+    assert set(errors) == {(n, 2, t) for n in (1, 3) for t in (1, 2)}
+    for trees in (1, 3):
+        n_train, n_test, baseline, mse = errors[trees, 2, 2]
+        assert (n_train, n_test, baseline) == (80, 41, 0.0) and mse < 1
+        n_train, n_test, baseline, mse = errors[trees, 2, 1]
+        assert (n_train, n_test) == (121, 40) and baseline == (99**2 + 95**2) / 2 and mse > 9000
+    assert backtest(examples.where("test = 1"), [("g", 3)], 3, [(1, 2)], "g") == []
+
+
+def test_tuning_saves_the_chosen_forest(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(weekly_model, "SETTINGS", [(2, 2), (3, 4)])
+    found = weekly_model.tune_forecaster(spark, sf0001, str(tmp_path)).collect()
+    assert {(r.trees, r.depth, r.test) for r in found} == {(*s, t) for s in weekly_model.SETTINGS for t in (1, 2, 3)}
+    means = {s: sum(r.mse for r in found if (r.trees, r.depth) == s) / 3 for s in weekly_model.SETTINGS}
+    best = min(means, key=means.get)
+    assert {(r.trees, r.depth) for r in found if r.chosen} == {best} and sum(r.chosen for r in found) == 3
+    sizes = {r.test: (r.n_train, r.n_test) for r in found}
+    assert sizes[2][0] == sizes[1][0] - sizes[2][1] and sizes[3][0] == sizes[2][0] - sizes[3][1]
+    from pyspark.ml import PipelineModel
+
+    model = PipelineModel.load(str(tmp_path / "model"))
+    assert model.stages[1].getNumTrees == best[0]
+    ahead = weekly_model.forecast_weeks(spark, str(tmp_path), weekly_model.CUTOFF).collect()
+    assert ahead and all(math.isfinite(r.prediction) for r in ahead)
