@@ -9,8 +9,10 @@ the runs of texts that meet are compared in full.
 
 Equal sets of runs are settled first, so copies cost one comparison. Texts that
 meet in a band are gathered around the one with the most meetings. The texts
-around one centre are compared in blocks of bounded size, and each block
-reports groups, not pairs.
+around one centre are dealt into blocks of bounded size, which the centre joins,
+and each block reports groups, not pairs. Nearly all copies of one text are in one
+group after that. Only texts outside the largest group are then compared with the
+other blocks, so the work grows with the number of copies, not with its square.
 """
 
 from __future__ import annotations
@@ -151,6 +153,34 @@ def _compare(members: DataFrame, words: int, percent: int) -> DataFrame:
     return members.repartition(*order).sortWithinPartitions(*order, "doc_id").mapInPandas(compare, "src long, dst long")
 
 
+def _blocks_for(counted: Column) -> Column:
+    """The number of blocks that hold a group's rows for which ``counted`` is true."""
+    n, chars = F.count_if(counted), F.sum(F.when(counted, F.col("n_chars")).otherwise(0))
+    return F.greatest(F.ceil(n / BLOCK_TEXTS), F.ceil(chars / BLOCK_CHARS)).cast("int")
+
+
+def _across_blocks(crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """What is left to compare around each centre of ``crowded`` (``centre``, ``doc_id``, ``n_chars``) after ``links``.
+
+    Texts in the largest group around a centre need no comparison with each other.
+    All others are dealt into blocks of their own, which meet each other and those
+    of the largest group. Centres with one group have no rows.
+    """
+    groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
+    labelled = crowded.join(groups, crowded["doc_id"] == groups["node"], "left").select(
+        "centre", "doc_id", "n_chars", F.coalesce("group_id", "doc_id").alias("group")
+    )
+    sizes = labelled.groupBy("centre", "group").agg(F.count("*").alias("n"))
+    largest = small_side(sizes.groupBy("centre").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    parted = labelled.join(largest, "centre").withColumn("settled", F.col("group") == F.col("largest"))
+    blocks = small_side(parted.groupBy("centre").agg(_blocks_for(~F.col("settled")).alias("open"), _blocks_for(F.col("settled")).alias("closed")))
+    number = F.xxhash64("doc_id")
+    own = F.when(F.col("settled"), F.col("open") + F.pmod(number, "closed")).otherwise(F.pmod(number, "open")).cast("int")
+    last = F.when(F.col("settled"), F.col("open")).otherwise(F.col("open") + F.col("closed")) - 1
+    met = parted.join(blocks, "centre").select("centre", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    return met.select("centre", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id")
+
+
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Add to each ``doc_id`` its group of near copies.
 
@@ -188,14 +218,18 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     centres = met.join(crowd, "doc_id").groupBy("key").agg(F.max(F.struct("crowd", F.col("doc_id").alias("centre"))).alias("top"))
     around = stored(met.join(centres, "key").select(F.col("top.centre").alias("centre"), "doc_id", "n_chars").distinct(), "around")
     # A pair that meets has its band's centre in common, so comparing all around each centre misses none.
-    needed = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_chars") / BLOCK_CHARS))
-    blocks = small_side(around.groupBy("centre").agg(needed.cast("int").alias("blocks")))
-    members = around.join(blocks, "centre").select(
-        "centre", "doc_id", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    ).select("centre", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id")
+    blocks = small_side(around.groupBy("centre").agg(_blocks_for(F.lit(True)).alias("blocks")))
+    dealt = around.join(blocks, "centre")
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    places = F.when(F.col("doc_id") == F.col("centre"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    members = dealt.select("centre", F.explode(places).alias("low"), F.lit(-1).alias("high"), "doc_id")
     texts = docs.select("doc_id", "text").join(small_side(around.select("doc_id").distinct()), "doc_id", "left_semi")
     links = stored(_compare(members.join(texts, "doc_id"), words, percent), "links")
+    crowded = dealt.where("blocks > 1").drop("blocks")
+    if not crowded.isEmpty():
+        members = stored(_across_blocks(crowded, links), "across")
+        texts = docs.select("doc_id", "text").join(small_side(members.select("doc_id").distinct()), "doc_id", "left_semi")
+        links = links.unionByName(stored(_compare(members.join(texts, "doc_id"), words, percent), "further-links"))
     ends = links.select(F.explode(F.array("src", "dst")).alias("node"))
     groups = connected_components(ends, links)
     moved = small_side(groups.where("node != group_id").withColumnRenamed("node", "first_id"))

@@ -55,7 +55,9 @@ def _runs(text, k):
     return {tuple(words[i : i + k]) for i in range(max(1, len(words) - k + 1))} if words else set()
 
 
-def test_near_copies_match_brute_force(docs, empty):
+@pytest.mark.parametrize("block", [near_copies.BLOCK_TEXTS, 7])
+def test_near_copies_match_brute_force(docs, empty, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
     sets = [_runs(t, 5) for t in TEXTS]
     label = list(range(len(TEXTS)))
     for _ in TEXTS:
@@ -74,6 +76,16 @@ def test_near_copies_match_brute_force(docs, empty):
     assert near_copies.without_near_copies(empty).count() == 0
 
 
+def test_only_texts_outside_the_largest_group_are_compared_again(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 10)
+    around = spark.createDataFrame([(0, n, 5) for n in range(100)] + [(200, n, 5) for n in range(200, 230)], "centre long, doc_id long, n_chars long")
+    links = spark.createDataFrame([(0, n) for n in range(1, 99)] + [(200, n) for n in range(201, 230)], "src long, dst long")
+    met = {}
+    for r in near_copies._across_blocks(around, links).collect():
+        met.setdefault((r.centre, r.low, r.high), set()).add(r.doc_id)
+    assert len(met) == 11 and all(99 in ids for ids in met.values()) and set.union(*met.values()) == set(range(100))
+
+
 def test_sketches_agree_as_often_as_sets_do():
     draw = np.random.default_rng(3)
     for size in (5, 400):
