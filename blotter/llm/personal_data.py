@@ -1,12 +1,14 @@
-"""Personal data in texts: email and IP addresses, payment cards, phone numbers.
+"""Personal data in texts: email and IP addresses, payment cards, phone numbers, secret keys.
 
 Strict patterns with checks find spans that always count. Looser patterns find
 further candidates: addresses spelled out as "name (at) host", long IP
-addresses, national phone numbers. Three labelers vote on every candidate: the
-pattern checks, lists of known endings, issuers and codes, and the words before
-it. Expectation-maximisation finds from their agreement alone how reliable each
-labeler is, and with that how likely each candidate is personal data. From
-these likelihoods a small classifier learns which looser candidates count.
+addresses, national phone numbers, long runs of letters and digits that may be
+keys. Three labelers vote on every candidate: the checks of its form (for keys,
+whether they are assigned to a name), lists of known endings, issuers, codes and
+lengths, and the words before it. Expectation-maximisation finds from their
+agreement alone how reliable each labeler is, and with that how likely each
+candidate is personal data. From these likelihoods a small classifier learns
+which looser candidates count.
 
 All reading of texts is done by Spark's own functions. Votes and traits have few
 values, so the counts of their combinations are all that training needs.
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from blotter.session import job_folder
 from blotter.sources.tables import read_table
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
 _NAME = "[A-Za-z0-9._%+-]"
 #: Matches of runs begin where no match could have begun earlier, so that long runs are read once.
 _STRICT = {
@@ -37,24 +39,30 @@ _LOOSE = {
     "email": rf"(?<!{_NAME}){_NAME}++ ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]++(?:(?: ?[\[(] ?dot ?[\])] ?|\.)[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
     "phone": r"(?<![0-9+().-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{16,}+",
 }
 #: What a text must hold for a pattern to be worth trying.
 _NEEDS = {("email", True): "@", ("phone", True): "+", ("email", False): "at", ("ip", False): ":"}
-#: Known endings of host names, first digits of card issuers and of area codes, and first parts of public IP addresses.
+#: Known endings of host names, first digits of card issuers and of area codes, first parts of public IP addresses,
+#: and first letters and lengths of keys.
 _KNOWN = {
     "email": r"(?i)[.)\] ](com|org|net|edu|gov|info|io|eu|de|fr|es|it|uk|ch|at|nl|us)$",
     "ip": r"(?i)^([1-9]|[1-9][0-9]|1[0-9][0-9]|2[01][0-9]|22[0-3])\.|^(2|fc|fd)[0-9a-f]*:",
     "card": r"^(4|5[1-5]|2[2-7]|3[0-9]|6)",
     "phone": r"^\+[1-9]|^\(?[2-9]",
+    "secret": r"^(AKIA|AIza|gh[opsu]_|sk-|xox[abp]-|eyJ)|^([0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{64})$",
 }
 _CUES_FOR = {
     "email": r"(?i)(mail|contact|write|reach)\W*(me|us|to|at|is)?\W*$",
     "ip": r"(?i)\b(ip|host|server|client|address|from)\W*$",
     "card": r"(?i)(card|visa|credit|amex|mastercard)\W*(no|nr|number|is)?\W*$",
     "phone": r"(?i)(phone|tel|telephone|call|mobile|cell|fax|contact|number)\W*(me|us|no|nr|at|is)?\W*$",
+    "secret": r"(?i)(token|secret|password|passwd|pwd|bearer|credential|(api|access|private|auth)[ _-]?key)\W*(is)?\W*$",
 }
-_CUES_AGAINST = r"(?i)\b(version|v|release|build|isbn|issn|order|invoice|section|figure|page|part|serial|id)\W*$"
-_FOUND = "array<struct<start: int, end: int, value: string>>"
+#: How the text before a key ends where the key is assigned to a name.
+_ASSIGNED = r"[=:] ?[\"'`]?$"
+_CUES_AGAINST = r"(?i)\b(commit|revision|checksum|digest|hash|sha1|sha256|md5|etag|uuid|version|v|release|build|isbn|issn|order|invoice|section|figure|page|part|serial|id)\W*$"
+_FOUND = "array<struct<start: int, end: int, value: string, before: string>>"
 CANDIDATES_TYPE = "array<struct<start: int, kind: int, end: int, base: boolean, loose: boolean, votes: string, traits: array<string>>>"
 
 
@@ -63,21 +71,48 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _runs(values: Column, length: int = 256) -> Column:
+    """An array cut into arrays of ``length``. Lists grow within one run, so that their copying doesn't add up."""
+    starts = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / length).cast("int"))
+    cut = F.transform(starts, lambda k: F.slice(values, k * length + 1, F.lit(length)))
+    return F.when(F.size(values) > 0, cut).otherwise(F.slice(F.array(values), 1, 0))
+
+
+def _running_totals(numbers: Column) -> Column:
+    """The sum of each number and all before it."""
+
+    def totals(few: Column) -> Column:
+        begin = F.array().cast("array<int>")
+        return F.aggregate(few, begin, lambda held, n: F.concat(held, F.array(F.coalesce(F.get(held, F.size(held) - 1), F.lit(0)) + n)))
+
+    def joined(inner: Column) -> Column:
+        upto = totals(F.transform(inner, lambda few: F.get(few, F.size(few) - 1)))
+        shifted = F.concat(F.array(F.lit(0)), F.slice(upto, F.lit(1), F.size(upto) - 1))
+        return F.flatten(F.zip_with(inner, shifted, lambda few, more: F.transform(few, lambda n: n + more)))
+
+    return _with(F.transform(_runs(numbers), totals), joined)
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """Places and texts of a pattern's matches, from left to right; ends are exclusive, in characters."""
+    """Places and texts of a pattern's matches from left to right, and up to 24 characters since the match before.
+
+    Ends are exclusive, in characters.
+    """
 
     def located(gaps: Column) -> Column:
         values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-        steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(gaps) - 1), values, lambda g, v: F.struct(F.length(g).alias("gap"), v.alias("value")))
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
 
-        def step(held: Column, x: Column) -> Column:
-            start = held["at"] + x["gap"]
-            end = start + F.length(x["value"])
-            new = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(held["found"], F.array(new)).alias("found"))
+        def placed(steps: Column) -> Column:
+            def place(x: Column, end: Column) -> Column:
+                return F.struct((end - F.length(x["value"])).alias("start"), end.alias("end"), x["value"].alias("value"), x["before"].alias("before"))
 
-        return F.when(F.size(gaps) > 1, F.aggregate(steps, begin, step, lambda held: held["found"])).otherwise(F.array().cast(_FOUND))
+            return F.zip_with(steps, _running_totals(F.transform(steps, lambda x: x["gap"] + F.length(x["value"]))), place)
+
+        steps = F.zip_with(
+            F.slice(gaps, F.lit(1), F.size(gaps) - 1), values,
+            lambda gap, value: F.struct(F.length(gap).alias("gap"), F.right(gap, F.lit(24)).alias("before"), value.alias("value")),
+        )
+        return F.when(F.size(gaps) > 1, _with(steps, placed)).otherwise(F.array().cast(_FOUND))
 
     return _with(F.split(text, pattern, -1), located)
 
@@ -101,11 +136,11 @@ def _described(text: Column, kind: str, strict: bool) -> Column:
     """The candidates of one kind with their votes and traits."""
 
     def describe(x: Column) -> Column:
-        value = x["value"]
-        before = F.substring(text, F.greatest(x["start"] - 23, F.lit(1)), F.least(x["start"], F.lit(24)))
+        value, before = x["value"], x["before"]
         base = _checked(kind, value) if strict else F.lit(False)
         context = _vote(before.rlike(_CUES_FOR[kind]), before.rlike(_CUES_AGAINST))
-        votes = F.concat(_vote(base, F.lit(strict)), _vote(value.rlike(_KNOWN[kind]), F.lit(True)), context)
+        form = _vote(before.rlike(_ASSIGNED), F.lit(True)) if kind == "secret" else _vote(base, F.lit(strict))
+        votes = F.concat(form, _vote(value.rlike(_KNOWN[kind]), F.lit(True)), context)
         n_digits = F.least(F.length(F.regexp_replace(value, "[^0-9]", "")), F.lit(20)).cast("string")
         marks = F.concat(*(F.when(F.contains(value, F.lit(mark)), mark).otherwise("") for mark in " (-.:"))
         traits = F.array(F.concat(F.lit(f"{kind} digits "), n_digits), F.concat(F.lit(f"{kind} marks "), marks), F.concat(F.lit("words "), context))
@@ -128,7 +163,7 @@ def candidates(text: Column) -> Column:
             free = F.filter(loose, lambda x: ~F.exists(strict, lambda y: y["base"] & (y["start"] < x["end"]) & (x["start"] < y["end"])))
             return F.array_sort(F.concat(strict, free))
 
-        return _with(F.concat(*(_described(text, kind, True) for kind in KINDS)), clear)
+        return _with(F.concat(*(_described(text, kind, True) for kind in _STRICT)), clear)
 
     return _with(F.coalesce(text, F.lit("")), all_of)
 
@@ -199,17 +234,27 @@ def accepted(found: Column, weights: dict[str, float], threshold: float = 0.9) -
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span, or run of overlapping spans, replaced by its kind in brackets."""
     names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    none = F.array().cast("array<string>").alias("parts")
+
+    def replace(held: Column, few: Column) -> Column:
+        first = held["at"]
+        upto = F.greatest(first, F.array_max(F.transform(few, lambda x: x["end"])))
+
+        def fill(piece: Column) -> Column:
+            def step(own: Column, x: Column) -> Column:
+                between = F.substring(piece, own["at"] - first + 1, x["start"] - own["at"])
+                parts = F.when(x["start"] >= own["at"], F.concat(own["parts"], F.array(between, F.get(names, x["kind"])))).otherwise(own["parts"])
+                return F.struct(F.greatest(own["at"], x["end"]).alias("at"), parts.alias("parts"))
+
+            return F.aggregate(few, F.struct(first.alias("at"), none), step, lambda own: F.array_join(own["parts"], ""))
 
-    def step(held: Column, x: Column) -> Column:
-        between = F.substring(text, held["at"] + 1, x["start"] - held["at"])
-        parts = F.when(x["start"] >= held["at"], F.concat(held["parts"], F.array(between, F.get(names, x["kind"])))).otherwise(held["parts"])
-        return F.struct(F.greatest(held["at"], x["end"]).alias("at"), parts.alias("parts"))
+        filled = _with(F.substring(text, first + 1, upto - first), fill)
+        return F.struct(upto.alias("at"), F.concat(held["parts"], F.array(filled)).alias("parts"))
 
     def finish(held: Column) -> Column:
         return F.concat(F.array_join(held["parts"], ""), F.substring(text, held["at"] + 1, F.length(text)))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, finish)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.aggregate(_runs(spans), F.struct(F.lit(0).alias("at"), none), replace, finish)).otherwise(text)
 
 
 def listed(spans: Column) -> Column:
@@ -249,6 +294,6 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda x: x["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
 
     return found.select(
-        "doc_id", *map(number_of, KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
+        "doc_id", *map(number_of, _STRICT), F.sha2(listed(base), 256).alias("base_sha256"),
         listed(accepted(F.col("candidates"), train(found))).alias("spans"),
     )

@@ -155,6 +155,46 @@ def test_personal_data_is_found_and_redacted(spark, empty):
     assert personal_data.without_personal_data(empty).columns == empty.columns
 
 
+def _strict_spans(text):
+    """Spans of the four strict kinds, by plain patterns and checks."""
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + n % 2), 10)) for n, d in enumerate(reversed(digits))) % 10 == 0
+
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v, d: all(int(x) <= 255 for x in v.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda v, d: 14 <= len(d) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v, d: 10 <= len(d) <= 15),
+    }
+    found = [
+        (m.start(), n, f"{kind}:{m.start()}:{m.end()}")
+        for n, (kind, (pattern, passes)) in enumerate(checks.items())
+        for m in re.finditer(pattern, text or "") if passes(m[0], re.sub("[^0-9]", "", m[0]))
+    ]
+    return ",".join(x for _, _, x in sorted(found))
+
+
+def test_strict_spans_match_plain_patterns(spark):
+    draw = random.Random(9)  # the addresses and numbers are made up
+    parts = ["a.b@c.de", "x@y", "@", "10.0.0.1", "1.2.3.4.5", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 1234-5678", "+1", "é😀", " ", " ", "\n", "-", "7"]
+    texts = ["".join(draw.choices(parts, k=n)) for n in [*range(60), 700, 3000]]
+    docs = spark.createDataFrame([(n, t, "", 0) for n, t in enumerate([None, *texts])], SCHEMA)
+    strict = F.filter(personal_data.candidates(F.col("text")), lambda x: x["base"])
+    found = {r.doc_id: r.spans for r in docs.select("doc_id", personal_data.listed(strict).alias("spans")).collect()}
+    assert found == {n: _strict_spans(t) for n, t in enumerate([None, *texts])}
+
+
+def test_keys_are_told_from_other_runs_of_letters_and_digits(spark):
+    draw = random.Random(4)  # the keys are made up
+    rows = []
+    for n in range(120):
+        run = "".join(draw.choices("0123456789abcdef", k=40 if n % 4 < 2 else 23)) + "a1"[: n % 4 // 2 * 2]
+        rows.append((n, f'set token = "{run}" here' if n % 2 else f"see commit {run} there", "", 0))
+    clean = personal_data.without_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in clean if "[secret]" in r.text} == set(range(1, 120, 2))
+    assert {r.text for r in clean if r.doc_id % 2} == {'set token = "[secret]" here'}
+
+
 def test_labelers_that_agree_are_trusted():
     share, chances, likely = personal_data.reliabilities({"111": 60.0, "110": 10.0, "000": 60.0, "001": 10.0, "01-": 5.0})
     assert likely["111"] > 0.95 > 0.05 > likely["000"] and 0.3 < share < 0.7
