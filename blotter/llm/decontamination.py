@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import in_small_batches
+from blotter.llm.names import unused_name
 from blotter.llm.word_hashes import Words, in_parts, mix
 from blotter.session import job_folder
 from blotter.sources.tables import read_table
@@ -28,7 +29,9 @@ from blotter.sources.tables import read_table
 REPEATS = 12  # finds 99 percent of passages with a tenth of their words edited
 SAMPLES = 3  # steps that make a key
 WALK_WORDS = 8  # shorter passages are sought by their parts
-BLOCK_BYTES = 500_000  # text of the passages that one search of the documents takes along
+BLOCK_BYTES = 5_000_000  # text of the passages that one search of the documents takes along
+#: A table of known keys has at most 2 ** 22 places, so that a block's tables stay small; fuller ones only drop fewer windows.
+KNOWN_BITS = 22
 #: White space and ASCII marks part words, so that punctuation makes no difference.
 _PARTING = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _COINS = mix(np.arange(1, 64 * REPEATS + 1, dtype=np.uint64)).reshape(REPEATS, 64)
@@ -59,7 +62,7 @@ def walk_keys(
         step = sample
         keys = mix(keys ^ words[at])
         if learn:
-            known.append(np.zeros(1 << max(12, 5 + len(keys).bit_length()), bool))
+            known.append(np.zeros(1 << min(max(12, 5 + len(keys).bit_length()), KNOWN_BITS), bool))
             known[n][(keys & np.uint64(len(known[n]) - 1)).astype(np.int64)] = True
         else:
             on = np.flatnonzero(known[n][(keys & np.uint64(len(known[n]) - 1)).astype(np.int64)])
@@ -222,8 +225,8 @@ def with_passages(docs: DataFrame, items: DataFrame, max_edits: float = 0.2, nam
 
 def without_passages(docs: DataFrame, items: DataFrame, max_edits: float = 0.2) -> DataFrame:
     """The same columns, without the documents that hold a passage of ``items``."""
-    found = with_passages(docs, items, max_edits, name="_passages")
-    return found.where(F.size("_passages") == 0).select(*docs.columns)
+    name = unused_name(docs, "passages")
+    return with_passages(docs, items, max_edits, name).where(F.size(name) == 0).drop(name)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.names import unused_name
 from blotter.session import job_folder
 from blotter.sources.tables import read_table
 
@@ -273,13 +274,13 @@ def with_candidates(docs: DataFrame) -> DataFrame:
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """The same rows and columns with the personal data in ``text`` replaced by its kind.
 
-    Null and empty texts stay as they are. A column named ``candidates`` is
-    replaced on the way and doesn't return.
+    Null and empty texts stay as they are, and so do all other columns.
     """
-    found = with_candidates(docs)
+    own = unused_name(docs, "candidates")  # a column of the caller's by that name steps aside
+    found = with_candidates(docs.withColumnRenamed("candidates", own))
     spans = accepted(F.col("candidates"), train(found))
     text = _with(spans, lambda spans: redacted(F.col("text"), spans))
-    return found.withColumn("text", text).select(*(c for c in docs.columns if c != "candidates"))
+    return found.withColumn("text", text).drop("candidates").toDF(*docs.columns)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,11 +65,20 @@ def record(page_id: int, url: str | None, html: str, digest: str, refers_to: int
     return "\r\n".join([*lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
+def full_address(spark: SparkSession, folder: str) -> str:
+    """The folder with its storage; without a scheme it lies where Spark's own readers and writers look for it."""
+    storage = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    return folder if "://" in folder or storage.startswith("file:") else f"{storage.rstrip('/')}/{folder.lstrip('/')}"
+
+
 def _store(path: str):
     """The file system that holds ``path``, and the path in it."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+    scheme, mark, rest = path.partition("://")
+    if not mark:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}")
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -78,6 +87,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     File names are new for each attempt, and only files of finished tasks are
     listed, so a repeated task leaves no record twice.
     """
+    folder = full_address(pages.sparkSession, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = _store(folder)
@@ -133,6 +143,7 @@ def normalise(files: DataFrame, folder: str) -> DataFrame:
     The index is a text file with a JSON line per record: its id, the offset of
     its member and the member's length.
     """
+    folder = full_address(files.sparkSession, folder)
 
     def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = _store(folder)

@@ -195,6 +195,30 @@ def test_keys_are_told_from_other_runs_of_letters_and_digits(spark):
     assert {r.text for r in clean if r.doc_id % 2} == {'set token = "[secret]" here'}
 
 
+def test_columns_with_names_used_on_the_way_stay(spark):
+    passage = " ".join(BASE)
+    rows = [(1, "write to ann@example.org", "a", 1, 2), (2, None, "b", 3, 4), (3, passage, "c", 5, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Candidates string, passages int, _passages int")
+    redacted = personal_data.without_personal_data(docs)
+    assert redacted.columns == docs.columns
+    assert sorted(map(tuple, redacted.collect())) == [(1, "write to [email]", "a", 1, 2), *rows[1:]]
+    benchmark = spark.createDataFrame([(9, passage)], "item_id long, text string")
+    left = decontamination.without_passages(docs, benchmark)
+    assert left.columns == docs.columns and sorted(map(tuple, left.collect())) == rows[:2]
+
+
+def test_archive_folders_lie_in_the_default_storage(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    try:
+        conf.set("fs.defaultFS", "hdfs://names:8020/")
+        assert warc.full_address(spark, "/jobs/a") == "hdfs://names:8020/jobs/a"
+        assert warc.full_address(spark, "s3a://bucket/a") == "s3a://bucket/a"
+    finally:
+        conf.set("fs.defaultFS", before)
+    assert warc.full_address(spark, "/jobs/a") == "/jobs/a"
+
+
 def test_labelers_that_agree_are_trusted():
     share, chances, likely = personal_data.reliabilities({"111": 60.0, "110": 10.0, "000": 60.0, "001": 10.0, "01-": 5.0})
     assert likely["111"] > 0.95 > 0.05 > likely["000"] and 0.3 < share < 0.7
