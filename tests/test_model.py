@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from blotter.operators.forest import backtest, hash_split
-from blotter.plans import weekly_model
+from blotter.plans import beat_panels, weekly_model
 
 
 def test_hash_split_matches_md5(spark):
@@ -43,7 +43,17 @@ def test_model_predictions_and_metrics(spark, sf0001):
 
 def test_forecast_tests_on_latest_weeks(spark, sf0001):
     m = weekly_model.weekly_count_forecast(spark, sf0001).first()
-    assert m.n_test > 0 and m.n_train > 0 and math.isfinite(m.mse) and math.isfinite(m.baseline_mse)
+    weeks = [(r.iso_year, r.week) for r in weekly_model.model_features(spark, sf0001).select("iso_year", "week").collect()]
+    latest = set(sorted(set(weeks))[-26:])
+    assert m.n_test == sum(w in latest for w in weeks) and m.n_train == len(weeks) - m.n_test
+    assert math.isfinite(m.mse) and math.isfinite(m.baseline_mse)
+
+
+def test_model_of_week_and_beat_takes_beats_without_schools(spark, sf0001):
+    m = weekly_model.weekly_count_model_week_beat(spark, sf0001).first()
+    assert m.n_train + m.n_test == beat_panels.weekly_beat_panel(spark, sf0001).count()
+    assert m.n_train + m.n_test > weekly_model.model_features(spark, sf0001).count()
+    assert math.isfinite(m.mse)
 
 
 def test_backtest_learns_from_older_rows_only(spark):

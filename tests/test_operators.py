@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import graph, panels, stats, versions
+from blotter.plans import correlation
 
 
 def test_zero_fill_keeps_totals_and_grid(spark):
@@ -179,3 +180,13 @@ def test_bursts_match_brute_force(spark, seed):
     df = spark.createDataFrame([(b, p, t) for _, b, p, t in rows], "block string, primary_type string, ts timestamp_ntz")
     got = sorted((r.block, r.start_ts, r.end_ts, r.n) for r in hotspots.bursts_of(df).collect())
     assert got == sorted(expected)
+
+
+def test_beat_groups_follow_links_of_at_least_the_threshold(spark, sf0001, monkeypatch):
+    pairs = [("a", "b", 0.9), ("b", "c", 0.95), ("c", "d", 0.8999), ("d", "e", None), ("a", "e", -0.99), ("e", "f", 1.0)]
+    matrix = spark.createDataFrame(pairs, "beat_a string, beat_b string, r double")
+    panel = spark.createDataFrame([(b, 2001) for b in "abcdefg"] + [("a", 2002)], "beat string, year int")
+    monkeypatch.setattr(correlation, "beat_correlation_matrix", lambda *_: matrix)
+    monkeypatch.setattr(correlation, "yearly_beat_panel", lambda *_: panel)
+    found = {r.beat: (r.group_id, r.group_size) for r in correlation.correlated_beat_groups(spark, sf0001).collect()}
+    assert found == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1), "e": ("e", 2), "f": ("e", 2), "g": ("g", 1)}

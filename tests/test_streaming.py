@@ -110,3 +110,10 @@ def test_late_incidents_do_not_depend_on_batches(spark, sf0001, scratch):
     raw = spark.read.parquet(os.path.join(sf0001, "incidents.parquet"))
     rows = [tuple(r) for r in lateness.late_records(spark, root, raw).collect()]
     assert len(rows) == len(set(rows)) and set(rows) == _late_by_scan(spark, sf0001)
+
+
+def test_streamed_views_match_their_sql(spark, odd):
+    for job, sql in ((streams.streaming_arrest_profile, profiles.ARREST_PROFILE_SQL), (streams.streaming_top_blocks, hotspots.TOP_BLOCKS_SQL)):
+        got = sql_check.sort_coarse(sql_check.spark_rows(job(spark, odd)))
+        want = sql_check.sort_coarse(sql_check.sql_rows(sql_check.duck(odd), sql))
+        assert sql_check.same(got, want), sql_check.diff(got, want)
