@@ -7,10 +7,11 @@ chunks are kept once in a dictionary, with the number of times that each was
 met. A chunk also holds the first two words of the one after it, so every
 phrase lies whole in the chunk in which it begins, and is counted there only.
 
-Phrases are counted inside the dictionary's chunks, times the chunks' numbers,
-and in two passes. The first adds up numbers by a 64-bit hash; the second
-writes out only phrases whose hash was met often enough, and counts them
-exactly. So the many phrases that occur once or twice are never moved as text.
+Phrases are counted inside the dictionary's chunks, times the chunks' numbers.
+Numbers are first added up by a 64-bit hash, for words and pairs, then for runs
+of three words whose pairs are frequent. Only phrases whose hash was met often
+enough are written out and counted exactly, so the many phrases that occur once
+or twice are never moved as text.
 """
 
 from __future__ import annotations
@@ -79,11 +80,21 @@ def phrase_counts(chunks: DataFrame, least: int) -> DataFrame:
     split = chunks.select("lang", "own", "times", F.split("words", " ").alias("w"))
     begun = split.select("lang", "times", "w", F.explode(F.sequence(F.lit(0), F.col("own") - 1)).alias("at"))
     words = [F.get("w", F.col("at") + k) for k in range(MOST_WORDS)]
-    keys = F.array(*(F.when(words[n].isNotNull(), F.xxhash64("lang", *words[: n + 1])) for n in range(MOST_WORDS)))
-    runs = begun.select("lang", "times", "w", "at", F.posexplode(keys).alias("more", "key")).where(F.col("key").isNotNull())
 
-    often = runs.groupBy("key").agg(F.sum("times").alias("f")).where(F.col("f") >= least)
-    met = runs.join(small_side(often.select("key")), "key", "left_semi")
+    def key(start: int, end: int) -> Column:
+        return F.when(words[end - 1].isNotNull(), F.xxhash64("lang", *words[start:end]))
+
+    def frequent(runs: DataFrame) -> DataFrame:
+        return small_side(runs.groupBy("key").agg(F.sum("times").alias("f")).where(F.col("f") >= least).select("key"))
+
+    short = begun.select("lang", "times", "w", "at", F.posexplode(F.array(key(0, 1), key(0, 2))).alias("more", "key")).where("key IS NOT NULL")
+    known = frequent(short)
+    # Three words can only be frequent if the first two and the last two are.
+    long = begun.select("lang", "times", "w", "at", F.lit(2).alias("more"), key(0, 3).alias("key"), key(0, 2).alias("first"), key(1, 3).alias("rest"))
+    for pair in ("first", "rest"):
+        long = long.join(known.withColumnRenamed("key", pair), pair, "left_semi")
+    long = long.drop("first", "rest")
+    met = short.join(known, "key", "left_semi").unionByName(long.join(frequent(long), "key", "left_semi"))
     size = F.col("more") + 1
     phrases = met.select("lang", F.array_join(F.slice("w", F.col("at") + 1, size), " ").alias("phrase"), size.alias("size"), "times")
     return phrases.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("f")).where(F.col("f") >= least)
