@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import merge_repeated
 from blotter.operators import graph, panels, stats, versions
 from blotter.plans import correlation
 
@@ -190,3 +191,15 @@ def test_beat_groups_follow_links_of_at_least_the_threshold(spark, sf0001, monke
     monkeypatch.setattr(correlation, "yearly_beat_panel", lambda *_: panel)
     found = {r.beat: (r.group_id, r.group_size) for r in correlation.correlated_beat_groups(spark, sf0001).collect()}
     assert found == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1), "e": ("e", 2), "f": ("e", 2), "g": ("g", 1)}
+
+
+def test_only_rows_whose_key_repeats_are_merged(spark):
+    rows = spark.createDataFrame([(1, 5), (2, 6), (2, 9), (None, 3), (None, 4), (3, 1)], "id long, n long")
+    merged = []
+
+    def greatest(repeated):
+        merged.extend(r.n for r in repeated.collect())
+        return repeated.groupBy("id").agg(F.max("n").alias("n"))
+
+    assert {tuple(r) for r in merge_repeated(rows, greatest).collect()} == {(1, 5), (2, 9), (None, 4), (3, 1)}
+    assert sorted(merged) == [3, 4, 6, 9]
