@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import small_side
 
+TRAINING_PARTS = 12
+
 
 def hash_split(keys: list[Column], seed: int = 42, train_percent: int = 70) -> Column:
     """True for training examples: md5 of seed and keys joined by '|', its first
@@ -60,9 +62,15 @@ def feature_columns(features: list[tuple[str, int | None]]) -> list[Column]:
     return [numeric(name) if n is None else nominal(name, n) for name, n in features]
 
 
+def in_fixed_order(examples: DataFrame) -> DataFrame:
+    """The same rows, dealt out and sorted by their values alone, so that equal examples always give an equal forest."""
+    return examples.repartition(TRAINING_PARTS, *examples.columns).sortWithinPartitions(*examples.columns)
+
+
 def fit_and_save(examples: DataFrame, features: list[tuple[str, int | None]], max_bins: int, path: str, seed: int = 42, trees: int = 10, depth: int = 5) -> None:
     """Fit a forest to the ``label`` of all examples and save it; ``PipelineModel.load(path)`` reads it again."""
-    table = examples.select(F.col("label").cast("double").alias("label"), *feature_columns(features)).persist(StorageLevel.MEMORY_AND_DISK)
+    table = examples.select(F.col("label").cast("double").alias("label"), *feature_columns(features))
+    table = in_fixed_order(table).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         forest_pipeline([name for name, _ in features], max_bins, seed, trees, depth).fit(table).write().save(path)
     finally:
@@ -90,7 +98,7 @@ def backtest(
     names = [name for name, _ in features]
     by = F.col(baseline_by).alias("_by")
     table = examples.select(F.col("label").cast("double").alias("label"), *feature_columns(features), "test", by)
-    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    table = in_fixed_order(table).persist(StorageLevel.MEMORY_AND_DISK)
     errors = []
     try:
         for (test,) in table.select("test").where("test IS NOT NULL").distinct().orderBy("test").collect():
@@ -134,7 +142,7 @@ def fit_and_score(
     names = [name for name, _ in features]
     columns = feature_columns(features)
     table = examples.select(*keys, F.col("label").cast("double").alias("label"), *columns, "is_train")
-    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    table = in_fixed_order(table).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = table.where(F.col("is_train"))
         test = table.where(~F.col("is_train"))
