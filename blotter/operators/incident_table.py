@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.versions import version_order_key
+from blotter.operators.joins import merge_repeated, small_side
+from blotter.operators.versions import current_versions, version_order_key
 from blotter.sources.run_log import RunLog
 from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 
@@ -56,11 +57,9 @@ class IncidentTable:
             return self.spark.createDataFrame([], self._schema).drop("part")
         # Few: compaction starts anew. Each is a table of its own, parted by folder.
         rows = reduce(DataFrame.unionByName, (self.spark.read.schema(self._schema).parquet(path) for path in paths))
-        rows = rows if parts is None else rows.where(F.col("part").isin(parts))
-        return rows.groupBy("id").agg(F.max("_v").alias("_v"), F.min("first").alias("first"), F.max("last").alias("last"))
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.withColumn("part", id_part()).repartitionByRange("id").write.partitionBy("part").parquet(f"{folder}/rows")
+        rows = (rows if parts is None else rows.where(F.col("part").isin(parts))).drop("part")
+        latest = F.max("_v").alias("_v"), F.min("first").alias("first"), F.max("last").alias("last")
+        return merge_repeated(rows, lambda repeated: repeated.groupBy("id").agg(*latest))
 
     def load(self, name: str, records: DataFrame) -> Row:
         """Merge a delivery of incident records and return its line of ``deliveries``.
@@ -76,16 +75,18 @@ class IncidentTable:
         folder, number = self.log.new_folder(), self.deliveries().count()
         records = records.select(*INCIDENT_COLUMNS)
         records.where("id IS NULL").write.parquet(f"{folder}/without_id")
-        best = records.where("id IS NOT NULL").groupBy("id").agg(F.max(self._order).alias("_new"))
-        best.withColumn("part", id_part()).write.parquet(f"{folder}/delivered")
-        best = self.spark.read.parquet(f"{folder}/delivered")
+        # Rows are shuffled here only; all that follows keeps them in the files of their part.
+        best = current_versions(records.where("id IS NOT NULL")).repartitionByRange("id")
+        best = best.select("id", self._order.alias("_new"), id_part().alias("part"))
+        best.write.partitionBy("part").parquet(f"{folder}/delivered")
+        best = self.spark.read.schema(self._schema.replace("_v ", "_new ", 1)).parquet(f"{folder}/delivered").select("id", "_new", "part")
         parts = [r.part for r in best.select("part").distinct().collect()]  # at most PARTS
 
         stored = self._versions(parts).select("id", F.col("_v.k_updated").alias("_known"), F.col("first").alias("_first"))
-        merged = best.join(stored, "id", "left")
+        merged = best.join(small_side(stored.join(best.select("id"), "id", "left_semi")), "id", "left")
         later = F.col("_first").isNull() | F.coalesce(F.col("_new.k_updated") > F.col("_known"), F.col("_new.k_updated").isNotNull())
-        changed = merged.where(later).select("id", F.col("_new").alias("_v"), F.coalesce("_first", F.lit(number)).alias("first"), F.lit(number).cast("long").alias("last"))
-        self._write(changed, folder)
+        changed = merged.where(later).select("id", F.col("_new").alias("_v"), F.coalesce("_first", F.lit(number)).alias("first"), F.lit(number).cast("long").alias("last"), "part")
+        changed.write.partitionBy("part").parquet(f"{folder}/rows")
 
         written = self.spark.read.schema(self._schema).parquet(f"{folder}/rows")
         n_changed, n_added = written.agg(F.count(F.lit(1)), F.count_if(F.col("first") == number)).first()
@@ -99,7 +100,8 @@ class IncidentTable:
     def compact(self) -> None:
         """Write the table with one row for each id; later reads begin from there."""
         number, folder = self.deliveries().count() - 1, self.log.new_folder()
-        self._write(self._versions(), folder)
+        rows = self._versions().withColumn("part", id_part())
+        rows.repartitionByRange("id").write.partitionBy("part").parquet(f"{folder}/rows")
         self.log.finish(self.spark.createDataFrame([(None, folder, number, number, None, None, None, None)], self.log.schema))
 
     def current(self) -> DataFrame:
