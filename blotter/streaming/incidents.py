@@ -3,13 +3,14 @@
 One Structured Streaming query reads incident records and, per micro-batch
 (``foreachBatch``), does the work a merge into a keyed table does:
 
-1. reduce the batch to its best version per id (one partial aggregate);
+1. reduce the batch to its best version per id (only repeated ids are merged);
 2. look up each of those ids' stored current version in the change log
    (a semi-join on id against earlier batches only, reading just the parts of
    the log that the batch's ids fall in);
 3. keep the batch versions that beat the stored ones (later ``updated_on``,
-   ties to the greater row), append them to the change log, and emit signed
-   deltas: +1 for the new version, -1 for the one it replaces;
+   ties to the greater row), append them to the change log beside the versions
+   they replace, and read signed deltas back from there: +1 for the new
+   version, -1 for the one it replaces;
 4. fold the deltas into small per-batch partial aggregates for each derived
    view (arrest profile, weekly beat counts, block counts, block-hour counts).
 
@@ -31,7 +32,8 @@ from pyspark.sql.types import StructType
 from blotter.functions.calendar import hour_start, iso_week, iso_year, weekday_monday0
 from blotter.functions.parsing import exact_flag, incident_time, year_number
 from blotter.operators.incident_table import id_part
-from blotter.operators.versions import version_order_key
+from blotter.operators.joins import merge_repeated
+from blotter.operators.versions import current_versions, version_order_key
 from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.streaming.files import path_exists, stream_parquet
 
@@ -95,31 +97,29 @@ class IncidentMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        order, _ = version_order_key(batch.select(*INCIDENT_COLUMNS))
-        best = batch.groupBy("id").agg(F.max(order).alias("_new")).persist()
+        best = current_versions(batch.select(*INCIDENT_COLUMNS))
+        new, _ = version_order_key(best)
+        version = best.select(new.alias("_v")).schema["_v"].dataType
         if path_exists(spark, self.path("changelog")):
             parts = [r.part for r in best.select(id_part().alias("part")).distinct().collect()]  # at most PARTS
             earlier = change_log(spark, self.root).where((F.col("batch") < batch_id) & F.col("part").isin(parts))
             stored = (
                 earlier.join(best.select("id"), "id", "left_semi").groupBy("id").agg(F.max("_v").alias("_old"))
             )
-            merged = best.join(stored, "id", "left")
+            winners = best.join(stored, "id", "left").where(F.col("_old").isNull() | (new > F.col("_old")))
         else:
-            merged = best.withColumn("_old", F.lit(None).cast(best.schema["_new"].dataType))
-        winners = merged.where(F.col("_old").isNull() | (F.col("_new") > F.col("_old"))).persist()
-        try:
-            changes = winners.select("id", F.col("_new").alias("_v"), id_part().alias("part")).repartitionByRange("id")
-            changes.write.mode("overwrite").partitionBy("part").parquet(self.path("changelog", f"batch={batch_id}"))
-            added = winners.select(F.lit(1).alias("sign"), *_version_columns("_new"))
-            removed = winners.where(F.col("_old").isNotNull()).select(
-                F.lit(-1).alias("sign"), *_version_columns("_old")
-            )
-            deltas = added.unionByName(removed)
-            for name, partial in _deltas_views(deltas).items():
-                partial.write.mode("overwrite").parquet(self.path("views", name, f"batch={batch_id}"))
-        finally:
-            winners.unpersist()
-            best.unpersist()
+            winners = best.withColumn("_old", F.lit(None).cast(version))
+        # Plain rows are shuffled, once; what orders versions is added after that.
+        changes = winners.repartitionByRange("id").select("id", new.alias("_v"), "_old", id_part().alias("part"))
+        folder = self.path("changelog", f"batch={batch_id}")
+        changes.write.mode("overwrite").partitionBy("part").parquet(folder)
+
+        kept = StructType().add("id", "long").add("_v", version).add("_old", version).add("part", "integer")
+        written = spark.read.schema(kept).parquet(folder)
+        added = written.select(F.lit(1).alias("sign"), *_version_columns("_v"))
+        removed = written.where(F.col("_old").isNotNull()).select(F.lit(-1).alias("sign"), *_version_columns("_old"))
+        for name, partial in _deltas_views(added.unionByName(removed)).items():
+            partial.write.mode("overwrite").parquet(self.path("views", name, f"batch={batch_id}"))
 
 
 def run_incident_stream(
@@ -143,7 +143,8 @@ def run_incident_stream(
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     """The current version of every id seen by the stream."""
-    latest = change_log(spark, root).groupBy("id").agg(F.max("_v").alias("_v"))
+    log = change_log(spark, root).select("id", "_v")
+    latest = merge_repeated(log, lambda rows: rows.groupBy("id").agg(F.max("_v").alias("_v")))
     return latest.select(*_version_columns("_v"))
 
 
