@@ -1,48 +1,123 @@
 """Counting neighbours in space and time.
 
-Points are dealt into cells as wide as the distance and as long as the time
-span, so that all neighbours of a point lie in its own cell or one beside it.
-Each point is copied to the cells that it may be a neighbour in, and cells
-are joined by equality; no points further apart than two cells ever meet. A
-cell with many points is split: its points are dealt into several shares, each
-with its own copy of the neighbours, so one crowded place fills no task.
+Points are dealt into tiles many times as wide as the distance and as long as
+the time span, so that few lie so near an edge that the next tile needs a copy.
+Within a tile, points are sorted by small cells and time. Two binary searches
+then give a cell's points within the time span. Cells that lie wholly within
+the distance are counted by that alone; only the points of cells on the rim are
+looked at one by one. The more crowded the points, the smaller the cells, so
+the work grows far less than the number of neighbours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import small_side
+WIDE, LONG = 16, 4  # a tile, in distances and in time spans
+SHARE = 200_000  # points that a task looks at together; those of a tile always are
+PAIRS = 2_000_000  # points of rim cells compared at a time
+MOST_CELLS = 32  # cells in a distance
+
 
-SHARE = 2000  # points of a cell that one task looks after
+def _earlier_in_tiles(tile: np.ndarray, x: np.ndarray, y: np.ndarray, at: np.ndarray, asks: np.ndarray, distance: int, seconds: int):
+    """Number and latest time of the earlier neighbours of the points at ``asks``; x, y and ``at`` count from the tile's edge."""
+    crowd = np.bincount(tile).max() / ((WIDE + 2) ** 2 * (LONG + 1))
+    width = -(-distance // int(np.clip(np.cbrt(crowd / 6), 1, MOST_CELLS))) or 1
+    reach = -(-distance // width)
+    across = ((WIDE + 2) * distance) // width + 2 * reach + 2
+    span = (LONG + 1) * seconds + 1
+    cell_x, cell_y = x // width + reach, y // width + reach
+    keys = ((tile * across + cell_x) * across + cell_y) * span + at
+    order = np.argsort(keys)
+    sorted_keys, sorted_x, sorted_y, sorted_at = keys[order], x[order], y[order], at[order]
+    asks = order[asks[order]]  # in the order of the keys, so that searches run along the table
+    own, px, py = keys[asks], x[asks], y[asks]
+    left, low = px % width, py % width
+    number, latest = np.zeros(len(asks), np.int64), np.full(len(asks), -1)
+    for dx in range(-reach, reach + 1):
+        for dy in range(-reach, reach + 1):
+            edges = [(d * width - inside, d * width - inside + width - 1) for d, inside in ((dx, left), (dy, low))]
+            nearest = sum(np.maximum(np.maximum(first, -last), 0) ** 2 for first, last in edges)
+            farthest = sum(np.maximum(np.abs(first), np.abs(last)) ** 2 for first, last in edges)
+            some = np.flatnonzero(nearest <= distance * distance)
+            key = own[some] + (dx * across + dy) * span
+            start, end = np.searchsorted(sorted_keys, key - seconds), np.searchsorted(sorted_keys, key)
+            some, start, end = (values[end > start] for values in (some, start, end))
+            whole = farthest[some] <= distance * distance
+            number[some[whole]] += (end - start)[whole]
+            latest[some[whole]] = np.maximum(latest[some[whole]], sorted_at[end[whole] - 1])
+            some, start, end = (values[~whole] for values in (some, start, end))
+            ends = np.cumsum(end - start)
+            first = 0
+            while first < len(some):
+                done = ends[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(ends, done + PAIRS, "right")))
+                lengths = (end - start)[first:last]
+                who = np.repeat(np.arange(first, last), lengths)
+                other = np.arange(len(who)) + np.repeat(start[first:last] - (ends[first:last] - lengths - done), lengths)
+                asked = some[who]
+                near = (px[asked] - sorted_x[other]) ** 2 + (py[asked] - sorted_y[other]) ** 2 <= distance * distance
+                asked, other = asked[near], other[near]
+                if len(asked):
+                    final = np.flatnonzero(np.append(asked[1:] != asked[:-1], True))  # the latest of each point
+                    number[asked[final]] += np.diff(final, prepend=-1)
+                    latest[asked[final]] = np.maximum(latest[asked[final]], sorted_at[other[final]])
+                first = last
+    return asks, number, latest
 
 
 def earlier_neighbours(points: DataFrame, distance: int, seconds: int, share: int = SHARE) -> DataFrame:
-    """For each point with an earlier neighbour: ``id``, ``n_earlier`` and ``last_earlier``.
+    """For each point with an earlier neighbour: ``id``, ``kind``, ``at``, ``n_earlier`` and ``last_earlier``.
 
-    ``points`` holds ``id`` (unique), ``kind``, whole numbers ``x`` and ``y``
-    and ``at`` in seconds, none of them null. Neighbours are of the same kind,
-    at most ``distance`` apart in a straight line, and earlier by more than 0
-    and at most ``seconds``.
+    ``points`` holds ``id``, ``kind``, whole numbers ``x`` and ``y`` and ``at``
+    in seconds, none of them null. Neighbours are of the same kind, at most
+    ``distance`` apart in a straight line, and earlier by more than 0 and at
+    most ``seconds``. Tasks look at about ``share`` points at a time.
     """
-    cell = ["kind", "cell_x", "cell_y", "cell_t"]
-    places = {"cell_x": ("x", distance), "cell_y": ("y", distance), "cell_t": ("at", seconds)}
-    own = points.withColumns({name: F.floor(F.col(c) / width) for name, (c, width) in places.items()})
-    crowded = own.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / share).alias("shares")).where(F.col("shares") > 1)
-    crowded = small_side(crowded)
-    shares = F.coalesce("shares", F.lit(1))
-
-    # Points at one place and time count together.
-    known = own.groupBy(*cell, "x", "y", "at").agg(F.count(F.lit(1)).alias("n"))
-    for name, steps in (("cell_x", (-1, 0, 1)), ("cell_y", (-1, 0, 1)), ("cell_t", (0, 1))):
-        known = known.withColumn(name, F.explode(F.array(*(F.col(name) + s for s in steps))))
-    known = known.join(crowded, cell, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
-    asking = own.join(crowded, cell, "left").withColumn("share", F.pmod(F.xxhash64("id"), shares)).drop("shares")
-
-    known = known.withColumnsRenamed({"x": "_x", "y": "_y", "at": "_at"})
-    across, along = F.col("x") - F.col("_x"), F.col("y") - F.col("_y")
-    near = across * across + along * along <= distance * distance
-    recent = (F.col("_at") < F.col("at")) & (F.col("at") - F.col("_at") <= seconds)
-    met = asking.join(known, [*cell, "share"]).where(near & recent)
-    return met.groupBy("id").agg(F.sum("n").alias("n_earlier"), F.max("_at").alias("last_earlier"))
+    wide, long = WIDE * distance, LONG * seconds
+    tile = ["kind", "tile_x", "tile_y", "tile_t"]
+
+    def tiles(c: str, width: int, before: int, after: int) -> Column:
+        """The tiles that a point is needed in: its own, and those whose edge is at most so far before or after it."""
+        inside = F.pmod(F.col(c), F.lit(width))
+        own = F.call_function("div", F.col(c) - inside, F.lit(width))
+        return F.explode(F.sequence(own - (inside < before).cast("int"), own + (inside >= width - after).cast("int")))
+
+    placed = points.select("id", "kind", "x", "y", "at", tiles("x", wide, distance, distance).alias("tile_x"))
+    placed = placed.select("*", tiles("y", wide, distance, distance).alias("tile_y"))
+    placed = placed.select("*", tiles("at", long, 0, seconds).alias("tile_t"))
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        new = np.zeros(len(rows), bool)
+        for name in tile:
+            values = rows[name].to_numpy()
+            new[1:] |= values[1:] != values[:-1]
+        x, y = (rows[c].to_numpy() - rows[f"tile_{c}"].to_numpy() * wide for c in ("x", "y"))
+        at = rows["at"].to_numpy() - rows["tile_t"].to_numpy() * long
+        asks = (x >= 0) & (x < wide) & (y >= 0) & (y < wide) & (at >= 0)
+        asks, number, latest = _earlier_in_tiles(np.cumsum(new), x + distance, y + distance, at + seconds, asks, distance, seconds)
+        asks, number, latest = (values[number > 0] for values in (asks, number, latest))
+        found = rows.iloc[asks]
+        return found[["id", "kind", "at"]].assign(n_earlier=number, last_earlier=latest - seconds + found["tile_t"].to_numpy() * long)
+
+    def count_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= share:
+                rows = pd.concat(held, ignore_index=True)
+                last = (rows[tile] == rows[tile].iloc[-1]).all(axis=1).to_numpy()  # this tile may go on
+                yield count(rows[~last]) if not last.all() else rows[["id", "kind", "at"]][:0].assign(n_earlier=0, last_earlier=0)
+                held, size = [rows[last]], 0
+        if held:
+            yield count(pd.concat(held, ignore_index=True))
+
+    kinds = dict(points.dtypes)
+    schema = f"id {kinds['id']}, kind {kinds['kind']}, at long, n_earlier long, last_earlier long"
+    return placed.repartition(*tile).sortWithinPartitions(*tile).mapInPandas(count_all, schema)

@@ -21,15 +21,18 @@ def near_repeats_of(cur: DataFrame, distance: int = NEAR, days: int = DAYS) -> D
 
     Incidents without a readable time or coordinates take no part.
     """
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def time(seconds: str):
+        return start + F.make_dt_interval(secs=F.col(seconds))
+
     digits = F.col("x_coordinate").rlike(r"^[0-9]+\z") & F.col("y_coordinate").rlike(r"^[0-9]+\z")
     points = cur.where(F.col("ts").isNotNull() & digits).select(
-        "id", "primary_type", "ts", F.col("primary_type").alias("kind"), F.col("x_coordinate").try_cast("bigint").alias("x"),
+        "id", F.col("primary_type").alias("kind"), F.col("x_coordinate").try_cast("bigint").alias("x"),
         F.col("y_coordinate").try_cast("bigint").alias("y"), epoch_seconds("ts").alias("at"),
     )
-    found = earlier_neighbours(points.select("id", "kind", "x", "y", "at"), distance, days * 86400)
-    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    last = (start + F.make_dt_interval(secs=F.col("last_earlier"))).alias("last_earlier_ts")
-    return points.join(found, "id").select("id", "primary_type", "ts", "n_earlier", last)
+    found = earlier_neighbours(points.dropna(subset=["kind", "x", "y"]), distance, days * 86400)
+    return found.select("id", F.col("kind").alias("primary_type"), time("at").alias("ts"), "n_earlier", time("last_earlier").alias("last_earlier_ts"))
 
 
 def near_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

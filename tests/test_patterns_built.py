@@ -5,6 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from blotter.operators import nearby
 from blotter.operators.nearby import earlier_neighbours
 from blotter.operators.versions import table_differences
 from blotter.plans import arrest_model, command, patterns, reporting_delay, school_scores, weekly_model
@@ -134,3 +135,13 @@ def test_report_compares_the_same_dates_of_the_year_before():
     assert periods["week"] == (datetime.date(2016, 2, 23), datetime.date(2016, 3, 1))
     assert periods["ytd_before"] == (datetime.date(2015, 1, 1), datetime.date(2015, 3, 1))
     assert command.report_periods("2016-03-07")["week_before"][0] == datetime.date(2015, 3, 1)
+
+
+def test_crowded_points_are_counted_whole_and_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "PAIRS", 1000)
+    rows = [(n, "a", n % 3 * 900, 15990, n // 2) for n in range(3000)]  # across the edge of a tile
+    points = spark.createDataFrame(rows, "id long, kind string, x long, y long, at long")
+    found = {r.id: (r.kind, r.at, r.n_earlier, r.last_earlier) for r in earlier_neighbours(points, 1000, 500).collect()}
+    for n in (2, 3, 1000, 1001, 2998, 2999):
+        near = [t for i, _, x, _, t in rows if abs(x - n % 3 * 900) <= 1000 and 0 < n // 2 - t <= 500]
+        assert found[n] == ("a", n // 2, len(near), max(near))
