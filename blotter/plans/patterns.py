@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.calendar import epoch_seconds
-from blotter.operators.joins import with_one_row
+from blotter.operators.joins import stored, with_one_row
 from blotter.operators.nearby import earlier_neighbours
 from blotter.operators.stats import top_k_per_group
 from blotter.plans.common import BOUNDARY, CURRENT_INCIDENTS_SQL, current
@@ -94,13 +94,14 @@ def hot_spot_backtest_of(times: DataFrame, k: int = 10, history: int = 12) -> Da
 
     ``times`` holds ``block``, ``ts`` and ``arrived_at`` (null if unknown). An
     incident is known in a month if it arrived before its first day. Incidents
-    are first counted by block, month and month of arrival; only these counts
-    are handed on to the months in whose history they lie.
+    are first counted by block, month and month of arrival, once; only these
+    counts are handed on to the months in whose history they lie.
     """
     def month(c):
         return (F.year(c) * 12 + F.month(c) - 1).cast("int")
 
     counts = times.where(F.col("ts").isNotNull()).groupBy("block", month("ts").alias("month"), month("arrived_at").alias("arrived")).agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(counts, "block-months")
     monthly = counts.groupBy("month", "block").agg(F.sum("n").alias("n"))
     first, last = F.greatest("month", "arrived") + 1, F.col("month") + history
     known = counts.where(F.col("arrived").isNotNull() & (first <= last)).select("block", "n", F.explode(F.sequence(first, last)).alias("month"))

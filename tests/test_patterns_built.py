@@ -145,3 +145,11 @@ def test_crowded_points_are_counted_whole_and_compared_in_parts(spark, monkeypat
     for n in (2, 3, 1000, 1001, 2998, 2999):
         near = [t for i, _, x, _, t in rows if abs(x - n % 3 * 900) <= 1000 and 0 < n // 2 - t <= 500]
         assert found[n] == ("a", n // 2, len(near), max(near))
+
+
+def test_a_backtest_reads_incidents_once(spark, tmp_path):
+    times = [(f"B{n % 3}", datetime.datetime(2013 + n % 2, 1 + n % 12, 5), datetime.datetime(2013 + n % 2, 1 + n % 12, 6)) for n in range(48)]
+    spark.createDataFrame(times, "block string, ts timestamp_ntz, arrived_at timestamp_ntz").write.parquet(f"{tmp_path}/times")
+    found = patterns.hot_spot_backtest_of(spark.read.parquet(f"{tmp_path}/times"))
+    assert found.inputFiles() and not any(f"{tmp_path}/times" in name for name in found.inputFiles())
+    assert {r.month_start.year for r in found.collect()} == {2014}
