@@ -31,12 +31,16 @@ from pyspark.sql.types import StructType
 
 from blotter.functions.calendar import hour_start, iso_week, iso_year, weekday_monday0
 from blotter.functions.parsing import exact_flag, incident_time, year_number
-from blotter.operators.incident_table import id_part
+from blotter.operators.incident_table import IDS_PER_PART, id_part
 from blotter.operators.joins import merge_repeated
 from blotter.operators.versions import current_versions, version_order_key
+from blotter.session import with_setting
 from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from blotter.streaming.files import path_exists, stream_parquet
 
+MOST_TASKS = 8  # over which a range of ids may be spread, on average, for rows to be written where they are
+SPLIT_BYTES = str(32 << 20)  # of a file for one task, which sorts its rows in memory; they take ten times as much there
+
 VIEWS = ("arrest_profile", "weekly_beat_counts", "block_counts", "block_hours")
 
 
@@ -75,6 +79,12 @@ def _deltas_views(deltas: DataFrame) -> dict[str, DataFrame]:
     return {"arrest_profile": profile, "weekly_beat_counts": weekly, "block_counts": blocks, "block_hours": hours}
 
 
+def in_id_order(rows: DataFrame) -> bool:
+    """Whether rows with ids close together mostly lie in the same few partitions, as in an export written in id order."""
+    places = rows.select(F.floor(F.col("id") / IDS_PER_PART).alias("ids"), F.spark_partition_id().alias("task")).distinct()
+    return (places.groupBy("ids").count().agg(F.avg("count")).first()[0] or 0) <= MOST_TASKS
+
+
 def change_log(spark: SparkSession, root: str) -> DataFrame:
     """Every version kept so far: ``id``, ``_v``, and the ``batch`` and ``part`` that its file lies in.
 
@@ -100,7 +110,8 @@ class IncidentMerge:
         best = current_versions(batch.select(*INCIDENT_COLUMNS))
         new, _ = version_order_key(best)
         version = best.select(new.alias("_v")).schema["_v"].dataType
-        if path_exists(spark, self.path("changelog")):
+        first = not path_exists(spark, self.path("changelog"))
+        if not first:
             parts = [r.part for r in best.select(id_part().alias("part")).distinct().collect()]  # at most PARTS
             earlier = change_log(spark, self.root).where((F.col("batch") < batch_id) & F.col("part").isin(parts))
             stored = (
@@ -109,10 +120,12 @@ class IncidentMerge:
             winners = best.join(stored, "id", "left").where(F.col("_old").isNull() | (new > F.col("_old")))
         else:
             winners = best.withColumn("_old", F.lit(None).cast(version))
-        # Plain rows are shuffled, once; what orders versions is added after that.
-        changes = winners.repartitionByRange("id").select("id", new.alias("_v"), "_old", id_part().alias("part"))
+        # Plain rows are shuffled, at most once; what orders versions is added after that.
+        if not first or not in_id_order(best):
+            winners = winners.repartitionByRange("id")
+        changes = winners.select("id", new.alias("_v"), "_old", id_part().alias("part"))
         folder = self.path("changelog", f"batch={batch_id}")
-        changes.write.mode("overwrite").partitionBy("part").parquet(folder)
+        changes.write.mode("overwrite").option("compression", "zstd").partitionBy("part").parquet(folder)
 
         kept = StructType().add("id", "long").add("_v", version).add("_old", version).add("part", "integer")
         written = spark.read.schema(kept).parquet(folder)
@@ -132,12 +145,13 @@ def run_incident_stream(
     merged are not merged twice.
     """
     stream = stream_parquet(spark, source, INCIDENT_SCHEMA, max_files_per_trigger)
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(IncidentMerge(root))
         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
         .trigger(availableNow=True)
-        .start()
     )
+    with with_setting(spark, "spark.sql.files.maxPartitionBytes", SPLIT_BYTES):  # a stream keeps the settings it starts with
+        query = writer.start()
     query.awaitTermination()
 
 

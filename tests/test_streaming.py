@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import sql_check
 from blotter.functions.parsing import incident_time
 from blotter.plans import cleaning, hotspots, ingest, profiles, streams
+from blotter.sources.tables import INCIDENT_SCHEMA
 from blotter.streaming import extracts as extract_stream
 from blotter.streaming import incidents as incident_stream
 from blotter.streaming import lateness
@@ -117,3 +118,29 @@ def test_streamed_views_match_their_sql(spark, odd):
         got = sql_check.sort_coarse(sql_check.spark_rows(job(spark, odd)))
         want = sql_check.sort_coarse(sql_check.sql_rows(sql_check.duck(odd), sql))
         assert sql_check.same(got, want), sql_check.diff(got, want)
+
+
+def _made_up_incidents(spark, ids):
+    """Incidents made up for the test, two blocks and one clock hour, each with an older version."""
+    rows = ids.crossJoin(spark.range(2).select(F.col("id").alias("version")))
+    given = {
+        "id": F.col("id"), "block": F.concat(F.lit("block "), F.col("id") % 2), "beat": F.lit("0111"), "year": F.lit("2015"),
+        "date": F.lit("03/18/2015 07:44:00 PM"), "updated_on": F.format_string("04/0%d/2015 01:00:00 AM", F.col("version") + 1),
+    }
+    fields = spark.createDataFrame([], INCIDENT_SCHEMA).schema
+    return rows.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+
+
+def test_first_batch_is_only_shuffled_if_its_ids_are_scattered(spark, scratch, monkeypatch):
+    ordered = spark.range(0, 600_000, 1, 12)
+    scattered = ordered.select((F.col("id") * 7919 % 600_000).alias("id"))
+    assert incident_stream.in_id_order(ordered) and not incident_stream.in_id_order(scattered)
+    few = _made_up_incidents(spark, spark.range(0, 600_000, 1_000, 12))
+    for most in (incident_stream.MOST_TASKS, -1):
+        monkeypatch.setattr(incident_stream, "MOST_TASKS", most)
+        root = os.path.join(scratch, str(most))
+        merge = incident_stream.IncidentMerge(root)
+        merge(few, 0)
+        merge(few, 1)
+        hours = incident_stream.view(spark, root, "block_hours", ["block", "window_start"])
+        assert sorted((r.block, r.n) for r in hours.collect()) == [("block 0", 600)]
