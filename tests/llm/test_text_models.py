@@ -140,3 +140,15 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     _docs(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert fill_in_middle.document_middles(spark, str(tmp_path)).count() == 0
     assert languages.document_languages(spark, str(tmp_path)).count() == 0
+
+
+def test_frequent_keys_are_looked_up_without_moving_the_table(spark, monkeypatch):
+    keys = spark.range(20_000).select((F.col("id") * 7919).alias("key"))
+    table = spark.range(200_000).select((F.col("id") * 7919).alias("own")).unionByName(spark.sql("SELECT CAST(NULL AS BIGINT) AS own"))
+    for most in (collocations.MOST_FILTER_ROWS, 2):
+        monkeypatch.setattr(collocations, "MOST_FILTER_ROWS", most)
+        kept = collocations.keep_known(keys)(table, "own")
+        assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        found = {r.own for r in kept.collect()}
+        assert None not in found and found >= {n * 7919 for n in range(20_000)}
+        assert len(found) < (24_000 if most > 2 else 200_000)
