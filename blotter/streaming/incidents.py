@@ -107,10 +107,11 @@ class IncidentMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        best = current_versions(batch.select(*INCIDENT_COLUMNS))
+        first = not path_exists(spark, self.path("changelog"))
+        # Merged rows dealt by hash would lie in every partition, and make a first batch in id order look scattered.
+        best = current_versions(batch.select(*INCIDENT_COLUMNS), by_range=first)
         new, _ = version_order_key(best)
         version = best.select(new.alias("_v")).schema["_v"].dataType
-        first = not path_exists(spark, self.path("changelog"))
         if not first:
             parts = [r.part for r in best.select(id_part().alias("part")).distinct().collect()]  # at most PARTS
             earlier = change_log(spark, self.root).where((F.col("batch") < batch_id) & F.col("part").isin(parts))

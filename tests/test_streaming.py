@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import sql_check
 from blotter.functions.parsing import incident_time
 from blotter.plans import cleaning, hotspots, ingest, profiles, streams
+from blotter.session import with_setting
 from blotter.sources.tables import INCIDENT_SCHEMA
 from blotter.streaming import extracts as extract_stream
 from blotter.streaming import incidents as incident_stream
@@ -142,3 +143,19 @@ def test_first_batch_is_only_shuffled_if_its_ids_are_scattered(spark, scratch, m
         incident_stream.IncidentMerge(root)(few, 0)
         hours = incident_stream.view(spark, root, "block_hours", ["block", "window_start"])
         assert sorted((r.block, r.n) for r in hours.collect()) == [("block 0", 60)]
+
+
+def test_corrections_do_not_make_an_ordered_first_batch_look_scattered(spark, scratch, monkeypatch):
+    found, in_id_order = [], incident_stream.in_id_order
+    monkeypatch.setattr(incident_stream, "in_id_order", lambda rows: found.append(in_id_order(rows)) or found[-1])
+    source, root = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    _made_up_incidents(spark, spark.range(0, 600_000, 1000, 2)).write.parquet(source)
+    corrected = spark.read.parquet(source)
+    # As many partitions as a large batch has.
+    with with_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"), with_setting(spark, "spark.sql.shuffle.partitions", "24"):
+        incident_stream.IncidentMerge(root)(corrected, 0)
+    assert found == [True]
+    files = [name for _, _, names in os.walk(os.path.join(root, "changelog")) for name in names if name.endswith(".parquet")]
+    assert len(files) <= 12 * 4  # 12 ranges of ids
+    blocks = incident_stream.view(spark, root, "block_counts", ["block"])
+    assert [tuple(r) for r in blocks.collect()] == [("block 0", 600)]
